@@ -339,8 +339,8 @@ def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
         integral = v.rlike(r"^-?[0-9]+$")
         aggs += [
             F.count(F.when(nonempty, 1)).alias(f"{c}__n"),
-            F.count(F.when(nonempty & integral & F.try_cast(v, "int").isNotNull(), 1)).alias(f"{c}__i"),
-            F.count(F.when(nonempty & integral & F.try_cast(v, "bigint").isNotNull(), 1)).alias(f"{c}__l"),
+            F.count(F.when(nonempty & integral & v.try_cast("int").isNotNull(), 1)).alias(f"{c}__i"),
+            F.count(F.when(nonempty & integral & v.try_cast("bigint").isNotNull(), 1)).alias(f"{c}__l"),
             F.count(F.when(nonempty & v.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), 1)).alias(f"{c}__d"),
         ]
     row = lines.agg(*aggs)
