@@ -69,15 +69,16 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
-    """Write Parquet, one file per partition value when partitioned.
+    """Write Parquet; a partitioned write rebalances on the partition columns first.
 
-    Rows are first hash-partitioned on the partition columns so that each
-    directory is written by one task instead of by every task that holds one
-    of its rows.
+    Rebalancing groups each directory's rows into few tasks, so a directory
+    gets a few files instead of one per task that held one of its rows, and
+    adaptive execution splits a directory that holds an outsized share of the
+    rows (one day of a sale, say) over several tasks instead of one.
     """
     w = df
     if partition_by:
-        w = df.repartition(*partition_by)
+        w = df.hint("rebalance", *partition_by)
     writer = w.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
