@@ -47,7 +47,7 @@ def split_feed(json_records: DataFrame, line_col: str = "line") -> tuple[DataFra
 
 
 def _normalized(key: Column) -> Column:
-    return F.regexp_replace(F.lower(key), "[ \\-]", "_")
+    return F.translate(F.lower(key), " -", "__")
 
 
 def feed_records(json_records: DataFrame, line_col: str = "line",
@@ -60,19 +60,21 @@ def feed_records(json_records: DataFrame, line_col: str = "line",
     columns = columns or ORDER_LINE_COLUMNS
     good, _ = split_feed(json_records, line_col)
     line = F.col(line_col)
+    # Per row, once: each member with its binding name, and the text of every
+    # number member as written ("Sales": 84.0 keeps "84.0").
     parsed = good.withColumns({
-        "__m": F.map_entries(F.from_json(line, "map<string,string>")),
-        "__nk": F.regexp_extract_all(line, F.lit(_NUMBER_MEMBER), 1),
-        "__nv": F.regexp_extract_all(line, F.lit(_NUMBER_MEMBER), 2),
+        "__m": F.transform(
+            F.map_entries(F.from_json(line, "map<string,string>")),
+            lambda e: F.struct(_normalized(e["key"]).alias("nk"), e["key"].alias("k"), e["value"].alias("v")),
+        ),
+        "__n": F.regexp_extract_all(line, F.lit(_NUMBER_MEMBER), 0),
     })
 
     def field(name: str) -> Column:
-        hit = F.filter(F.col("__m"), lambda e: _normalized(e["key"]) == F.lit(name))
-        key = F.get(hit, 0)["key"]
-        text = F.get(hit, 0)["value"]
-        nums = F.filter(F.arrays_zip(F.col("__nk").alias("k"), F.col("__nv").alias("v")),
-                        lambda z: z["k"] == key)
-        value = F.coalesce(F.get(nums, 0)["v"], text)
+        hit = F.get(F.filter(F.col("__m"), lambda e: e["nk"] == F.lit(name)), 0)
+        member = F.concat(F.lit('"'), hit["k"], F.lit('"'))
+        number = F.get(F.filter(F.col("__n"), lambda m: m.startswith(member)), 0)
+        value = F.coalesce(F.trim(F.substring_index(number, ":", -1)), hit["v"])
         return value.cast("bigint") if name == "row_id" else value
 
     keep = [c for c in json_records.columns if c != line_col]
