@@ -197,3 +197,15 @@ def test_merge_outcome_counts(spark, odd):
     want["null_key_lines"] = _rows(con, f"SELECT count(*) FROM order_lines WHERE order_id IS NULL AND {seen}")[0][0]
     got = {r["outcome"]: r["row_count"] for r in orders.merge_outcome_counts(spark, odd).collect()}
     assert got == want
+
+
+def test_header_clash_names_both_raw_names(spark, tmp_path):
+    import datetime as dt
+
+    # A made-up landing listing whose header repeats a column in two spellings.
+    spark.createDataFrame(
+        [("/in/x.csv", "csv", dt.datetime(2024, 1, 1), None, "Row ID,Order ID,ORDER ID")],
+        "file_path string, file_format string, landed_at timestamp, removed_at timestamp, header_line string",
+    ).write.parquet(str(tmp_path / "source_files.parquet"))
+    with pytest.raises(Exception, match="Order ID and ORDER ID|ORDER ID and Order ID"):
+        quality.header_normalize(spark, str(tmp_path)).collect()
