@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tidemark.sources import json_feed, tables
 from tidemark.sources.landing import file_selection, latest_succeeded_run
 from tidemark.sources.tables import ORDER_LINE_COLUMNS
 
+log = logging.getLogger("tidemark")
+
 ALL_LINE_COLUMNS = ORDER_LINE_COLUMNS + ["source_file"]
 
 
@@ -360,21 +364,54 @@ def json_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return json_feed.field_coverage(tables.json_records(spark, folder))
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new table under the shared root and read it back."""
+    from tidemark.sources.workspace import scratch_dir
+
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def json_bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON feed lines that are not complete objects, with their file and a reason."""
+    """Quarantine JSON feed lines that are not complete objects, with file and reason.
+
+    The quarantine table is written and read back; the count per file is
+    logged.  Good lines and quarantined lines together are every feed line.
+    """
     _, bad = json_feed.split_feed(tables.json_records(spark, folder))
-    return bad.select("source_file", "line", "reason")
+    stored = _stored(bad.select("source_file", "line", "reason"), "feed-quarantine")
+    for r in stored.groupBy("source_file").count().collect():
+        log.info("feed quarantine: %d lines of %s", r["count"], r["source_file"])
+    return stored
 
 
-def row_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines the gold tables cannot use, with the first failing check."""
-    lines = tables.order_lines(spark, folder)
-    reason = (
+def validation_reason():
+    """The first check a line fails, or NULL: order number, then both dates."""
+    return (
         F.when(F.col("order_id").isNull() | ~F.col("order_id").rlike(r"\S"), "missing_order_id")
         .when(parse_day_first("order_date").isNull(), "bad_order_date")
         .when(parse_day_first("ship_date").isNull(), "bad_ship_date")
     )
-    return lines.select("row_id", "source_file", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def row_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the lines the gold tables cannot use, with the first failing check.
+
+    One pass marks every line; failing lines go to the quarantine table and
+    the others are written on unchanged as the validated lines.  Returns the
+    stored quarantine.
+    """
+    from tidemark.sources.workspace import scratch_dir
+
+    lines = tables.order_lines(spark, folder)
+    marked = lines.withColumn("reason", validation_reason())
+    root = scratch_dir(spark, "line-validation")
+    marked.write.partitionBy("reason").parquet(root)
+    stored = spark.read.parquet(root)
+    passed = stored.where(F.col("reason").isNull()).drop("reason")
+    log.info("validated lines: %d passed", passed.count())
+    return stored.where(F.col("reason").isNotNull()).select("row_id", "source_file", "reason")
 
 
 ROW_VALIDATION_QUARANTINE_SQL = f"""
