@@ -75,7 +75,7 @@ def feed_records(json_records: DataFrame, line_col: str = "line",
         member = F.concat(F.lit('"'), hit["k"], F.lit('"'))
         number = F.get(F.filter(F.col("__n"), lambda m: m.startswith(member)), 0)
         value = F.coalesce(F.trim(F.substring_index(number, ":", -1)), hit["v"])
-        return value.cast("bigint") if name == "row_id" else value
+        return value.try_cast("bigint") if name == "row_id" else value
 
     keep = [c for c in json_records.columns if c != line_col]
     return parsed.select(*[field(c).alias(c) for c in columns], *keep)
