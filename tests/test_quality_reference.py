@@ -209,3 +209,17 @@ def test_header_clash_names_both_raw_names(spark, tmp_path):
     ).write.parquet(str(tmp_path / "source_files.parquet"))
     with pytest.raises(Exception, match="Order ID and ORDER ID|ORDER ID and Order ID"):
         quality.header_normalize(spark, str(tmp_path)).collect()
+
+
+def test_history_activity_by_run(spark, small):
+    con = oracles.connect(small)
+    runs = _rows(con, "SELECT run_id, run_ts FROM load_runs WHERE status = 'succeeded' ORDER BY run_ts, run_id")
+    final = oracles.replay(con)
+    want = []
+    for run_id, ts in runs:
+        opened = sum(1 for r in final if r[6] == ts)
+        closed = sum(1 for r in final if r[7] == ts)
+        open_now = sum(1 for r in final if r[6] <= ts < r[7])
+        want.append((run_id, ts, opened, closed, open_now))
+    ok, msg = same_rows(orders.history_activity_by_run(spark, small), want)
+    assert ok, msg

@@ -379,3 +379,30 @@ def history_versioned_write(spark: SparkSession, folder: str) -> DataFrame:
     )
     last = F.max("version").over(Window.partitionBy())
     return ledger.withColumn("is_latest", F.col("version") == last)
+
+
+def history_activity_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per succeeded run: versions the run opened and closed, and orders open after it.
+
+    A monitor for the daily merge, from the same set-based replay: a version
+    closes at the run that opens the order's next version, and the open count
+    is a running sum over the run sequence (one row per run, a bounded table).
+    """
+    lines = tables.order_lines(spark, folder)
+    load_runs = tables.load_runs(spark, folder)
+    v = replay_versions(lines, tables.source_files(spark, folder), load_runs)
+    closing = F.lead("start_run").over(Window.partitionBy("order_id").orderBy("start_run"))
+    v = v.withColumn("end_run", closing)
+    opened = v.groupBy(F.col("start_run").alias("run_idx")).agg(F.count(F.lit(1)).alias("opened"))
+    closed = v.where(F.col("end_run").isNotNull()).groupBy(F.col("end_run").alias("run_idx")).agg(
+        F.count(F.lit(1)).alias("closed"))
+    runs = numbered_runs(load_runs)
+    w = Window.orderBy("run_idx").rowsBetween(Window.unboundedPreceding, 0)
+    per_run = (runs.join(F.broadcast(opened), "run_idx", "left").join(F.broadcast(closed), "run_idx", "left")
+               .fillna(0, ["opened", "closed"]))
+    return per_run.select(
+        "run_id", "run_ts",
+        F.col("opened").cast("bigint").alias("versions_opened"),
+        F.col("closed").cast("bigint").alias("versions_closed"),
+        F.sum(F.col("opened") - F.col("closed")).over(w).cast("bigint").alias("open_orders"),
+    )
