@@ -60,21 +60,23 @@ def feed_records(json_records: DataFrame, line_col: str = "line",
     columns = columns or ORDER_LINE_COLUMNS
     good, _ = split_feed(json_records, line_col)
     line = F.col(line_col)
-    # Per row, once: each member with its binding name, and the text of every
-    # number member as written ("Sales": 84.0 keeps "84.0").
-    parsed = good.withColumns({
-        "__m": F.transform(
-            F.map_entries(F.from_json(line, "map<string,string>")),
-            lambda e: F.struct(_normalized(e["key"]).alias("nk"), e["key"].alias("k"), e["value"].alias("v")),
-        ),
-        "__n": F.regexp_extract_all(line, F.lit(_NUMBER_MEMBER), 0),
-    })
+    # Per row, once: each member with its binding name.  Spark renders numbers
+    # in canonical form (2.50 as 2.5), so a member whose value looks like a
+    # decimal number takes its text as written from the line instead; only
+    # those rows pay for the extra scan of the line.
+    parsed = good.withColumn("__m", F.transform(
+        F.map_entries(F.from_json(line, "map<string,string>")),
+        lambda e: F.struct(_normalized(e["key"]).alias("nk"), e["key"].alias("k"), e["value"].alias("v")),
+    ))
 
     def field(name: str) -> Column:
         hit = F.get(F.filter(F.col("__m"), lambda e: e["nk"] == F.lit(name)), 0)
         member = F.concat(F.lit('"'), hit["k"], F.lit('"'))
-        number = F.get(F.filter(F.col("__n"), lambda m: m.startswith(member)), 0)
-        value = F.coalesce(F.trim(F.substring_index(number, ":", -1)), hit["v"])
+        numbers = F.regexp_extract_all(line, F.lit(_NUMBER_MEMBER), 0)
+        written = F.get(F.filter(numbers, lambda m: m.startswith(member)), 0)
+        decimal = hit["v"].rlike(r"^-?[0-9][0-9]*[.eE]")
+        value = F.when(decimal, F.coalesce(F.trim(F.substring_index(written, ":", -1)), hit["v"])) \
+            .otherwise(hit["v"])
         return value.try_cast("bigint") if name == "row_id" else value
 
     keep = [c for c in json_records.columns if c != line_col]
