@@ -33,7 +33,7 @@ def succeeded_runs(load_runs: DataFrame) -> DataFrame:
 
 
 def latest_succeeded_run(load_runs: DataFrame) -> RunPoint | None:
-    """The latest succeeded run; one row comes back to the driver."""
+    """The latest succeeded run; one row comes back to Spark's driver."""
     row = (
         succeeded_runs(load_runs)
         .select(F.max_by(F.struct("run_id", F.unix_micros("run_ts").alias("m")), "run_ts").alias("r"))
