@@ -68,18 +68,22 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "overwrite", only_written_partitions: bool = False) -> None:
     """Write Parquet; a partitioned write rebalances on the partition columns first.
 
     Rebalancing groups each directory's rows into few tasks, so a directory
     gets a few files instead of one per task that held one of its rows, and
     adaptive execution splits a directory that holds an outsized share of the
-    rows (one day of a sale, say) over several tasks instead of one.
+    rows (one day of a sale, say) over several tasks instead of one.  With
+    ``only_written_partitions`` an overwrite replaces only the partitions the
+    rows fall in and keeps the others.
     """
     w = df
     if partition_by:
         w = df.hint("rebalance", *partition_by)
     writer = w.write.mode(mode)
+    if only_written_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
