@@ -223,3 +223,12 @@ def test_history_activity_by_run(spark, small):
         want.append((run_id, ts, opened, closed, open_now))
     ok, msg = same_rows(orders.history_activity_by_run(spark, small), want)
     assert ok, msg
+
+
+def test_backfill_rerun_replaces_its_partitions(spark, small, tmp_path):
+    target = str(tmp_path / "backfill")
+    first = customers.customer_summary_backfill(spark, small, target=target).count()
+    again = customers.customer_summary_backfill(spark, small, target=target)
+    assert again.count() == first
+    assert again.select("run_id").distinct().count() == len(
+        [p for p in (tmp_path / "backfill").iterdir() if p.name.startswith("run_id=")])
