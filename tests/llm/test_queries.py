@@ -13,8 +13,5 @@ from tidemark.llm import queries
 @pytest.mark.parametrize("job, sql", [(queries.exact_duplicate_groups, queries.EXACT_DUPLICATES_SQL), (queries.nearest_embeddings, queries.TOP_INNER_PRODUCTS_SQL)])
 def test_job_matches_sql(spark, which, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
-    con = connect(folder)
-    for table in ("documents", "embeddings"):
-        con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-    ok, msg = same_rows(job(spark, folder), con.execute(sql).fetchall())
+    ok, msg = same_rows(job(spark, folder), connect(folder).execute(sql).fetchall())
     assert ok, msg
