@@ -2,7 +2,8 @@
 
 A sentence's score is a logistic function of its words, and a document is toxic when at least one
 of its sentences is: its score is the noisy-or of theirs.  Training sees only document labels, yet
-the sentence scores then say where the offence stands.
+the sentence scores then say where the offence stands.  Beginnings of words have weights too, so that
+inflected forms are known by their stem.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.llm.words import NOT_LETTERS, Words, split_words
+from tidemark.llm.words import NOT_LETTERS, Words, mix, split_words
 
 WEIGHT_BITS = 18
+STEM_BYTES = (4, 5, 6)
+MIN_DEVIATIONS = 2.5
+"""Standard deviations from chance at which a word may tell the labels apart."""
 _STOPS = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -29,8 +33,23 @@ def _sentences(words: Words) -> np.ndarray:
     return np.cumsum(new) - 1
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
+def _slots(words: Words) -> np.ndarray:
+    """Weights of each word (a row): its own, and those of its beginnings; slot 0 where it has none.
+
+    A word that repeats the one before it adds nothing.
+    """
+    size, packed = words.end - words.start, np.zeros(len(words.start), np.uint64)
+    hashes = [words.hash]
+    for i in range(max(STEM_BYTES)):
+        byte = words.data[np.minimum(words.start + i, len(words.data) - 1)].astype(np.uint64)
+        packed = packed << np.uint64(8) | byte
+        if i + 1 in STEM_BYTES:
+            hashes.append(mix(packed))
+    slots = np.stack([(h >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64) for h in hashes], axis=1)
+    for column, least in enumerate(STEM_BYTES, 1):
+        slots[size <= least, column] = 0
+    slots[1:][words.hash[1:] == words.hash[:-1]] = 0
+    return slots
 
 
 @dataclass
@@ -42,24 +61,25 @@ class ToxicityModel:
         """Scores of the slice's rows, each word's sentence, and the sentences' scores."""
         sentence = _sentences(words)
         n = int(sentence[-1]) + 1 if len(sentence) else 0
-        z = self.bias + np.bincount(sentence, self.weights[_slots(words.hash)], n)
+        z = self.bias + np.bincount(sentence, self.weights[_slots(words)].sum(axis=1), n)
         doc = words.doc[np.searchsorted(sentence, np.arange(n))]
         spared = np.bincount(doc, np.logaddexp(0, z), len(words.rows))
         return -np.expm1(-spared), sentence, 1 / (1 + np.exp(-z))
 
 
-def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, *, min_docs: int = 4, steps: int = 250, sparsity: float = 2e-4) -> ToxicityModel:
+def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, *, min_docs: int = 4, steps: int = 300, sparsity: float = 3e-5) -> ToxicityModel:
     """Fit sentence weights to document labels by proximal gradient steps.
 
-    Words in fewer than ``min_docs`` texts get no weight, and ``sparsity`` drives weights without a
-    clear effect to zero.  Without texts of both labels the score is the same small value everywhere.
+    Words in fewer than ``min_docs`` texts get no weight, nor do those about as common in texts of either
+    label; ``sparsity`` drives weights without a clear effect to zero.  Without texts of both labels the score is the same small value everywhere.
     """
     labels = np.asarray(labels, np.float64)
     slots, sentences, docs, base, rows = [], [], [], 0, 0
     for words in split_words(texts, NOT_LETTERS):
         sentence = _sentences(words)
-        slots.append(_slots(words.hash))
-        sentences.append(sentence + base)
+        slot = _slots(words)
+        slots.append(slot.ravel())
+        sentences.append(np.repeat(sentence + base, slot.shape[1]))
         n = int(sentence[-1]) + 1 if len(sentence) else 0
         docs.append(words.doc[np.searchsorted(sentence, np.arange(n))] + rows)
         base, rows = base + n, rows + len(words.rows)
@@ -67,8 +87,12 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, *, min_docs: in
     if not rows or not 0 < labels.sum() < len(labels) or not base:
         return ToxicityModel(weights, -12.0)
     slot, sentence, doc = map(np.concatenate, (slots, sentences, docs))
-    seen = np.unique(doc[sentence] << WEIGHT_BITS | slot) & ((1 << WEIGHT_BITS) - 1)
-    used = np.bincount(seen, minlength=1 << WEIGHT_BITS) >= min_docs
+    seen = np.unique(doc[sentence] << WEIGHT_BITS | slot)
+    seen, label = seen & ((1 << WEIGHT_BITS) - 1), labels[seen >> WEIGHT_BITS]
+    texts_with, toxic = np.bincount(seen, minlength=len(weights)), np.bincount(seen, label, len(weights))
+    share = labels.mean()
+    used = (texts_with >= min_docs) & (np.abs(toxic - share * texts_with) >= MIN_DEVIATIONS * np.sqrt(share * (1 - share) * texts_with))
+    used[0] = False
     keep = used[slot]
     names, slot = np.unique(slot[keep], return_inverse=True)
     sentence = sentence[keep]
