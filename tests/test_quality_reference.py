@@ -170,21 +170,6 @@ def test_sketches_within_five_percent(spark, small, odd):
     assert all(abs(got_m[k] - exact_m[k]) <= 0.05 * exact_m[k] for k in exact_m)
 
 
-def test_versioned_write_ledger(spark, small):
-    con = oracles.connect(small)
-    runs = _rows(con, "SELECT run_id, run_ts FROM load_runs WHERE status = 'succeeded' ORDER BY run_ts, run_id")
-    final = oracles.replay(con)
-    # Every version ever opened stays in the history, so the history after the
-    # n-th run holds the versions that started at or before that run.
-    starts = Counter(r[6] for r in final)
-    want, total = [], 0
-    for i, (run_id, ts) in enumerate(runs, start=1):
-        total += starts.get(ts, 0)
-        want.append((i, run_id, total, i == len(runs)))
-    ok, msg = same_rows(orders.history_versioned_write(spark, small), want)
-    assert ok, msg
-
-
 def test_merge_outcome_counts(spark, odd):
     con = oracles.connect(odd)
     cls = dict(Counter(r["outcome"] for r in orders.order_change_classification(spark, odd).collect()))
@@ -192,7 +177,7 @@ def test_merge_outcome_counts(spark, odd):
     seen = (f"source_file IN (SELECT file_path FROM source_files WHERE file_format = 'csv' AND landed_at <= {t} "
             f"AND (removed_at IS NULL OR removed_at > {t}))")
     want = {k: cls.get(k, 0) for k in ("new", "unchanged", "changed", "missing")}
-    want["closed_carried"] = _rows(con, "SELECT count(*) FROM order_history WHERE order_id IS NOT NULL AND NOT is_current")[0][0]
+    want["closed_carried"] = _rows(con, "SELECT count(*) FROM order_history WHERE NOT is_current")[0][0]
     want["null_key_rows"] = _rows(con, "SELECT count(*) FROM order_history WHERE order_id IS NULL")[0][0]
     want["null_key_lines"] = _rows(con, f"SELECT count(*) FROM order_lines WHERE order_id IS NULL AND {seen}")[0][0]
     got = {r["outcome"]: r["row_count"] for r in orders.merge_outcome_counts(spark, odd).collect()}

@@ -95,3 +95,14 @@ def test_versioned_table_survives_a_failed_write(spark):
     layers.write_version(spark.createDataFrame([(3, "c")], schema), root)
     assert [tuple(r) for r in layers.read_latest(spark, root, schema).collect()] == [(3, "c")]
     assert [v[2] for v in layers.versions(spark, root)] == [True, False, True]
+
+
+def test_feed_lines_hold_one_object_and_keep_their_own_values(spark):
+    from tidemark.sources.json_feed import feed_records, line_reason
+
+    # Made-up lines, most of them deliberately broken.
+    bad = ['{"a":1} {"b":2}', '{"a":1} xx}', '{"a":1}}', '{"a":1},{"b":2}', '[{"a":1}]']
+    lines = spark.createDataFrame([(x,) for x in [*bad, '{"a":1}', ' {"a":[1,{"b":2}]} ']], "line string")
+    assert [r[0] for r in lines.select(line_reason("line")).collect()] == ["malformed"] * 5 + [None] * 2
+    nested = spark.createDataFrame([('{"meta": {"Sales": 9.9}, "Sales": "2.50"}',), ('{"meta": {"Sales": 9.9}, "Sales": 2.50}',)], "line string")
+    assert [r["sales"] for r in feed_records(nested).collect()] == ["2.50", "2.50"]

@@ -89,18 +89,11 @@ def repair_sentinels(history: DataFrame, key: str = KEY) -> DataFrame:
     h = history.where(F.col(key).isNotNull()).select(*HISTORY_COLUMNS).distinct()
     opened = h.where(is_open())
     closed = h.where(~is_open())
-    winner = (
-        opened.groupBy(key)
-        .agg(F.max(F.struct("start_date", "ship_date", "ship_mode", "city")).alias("w"))
-        .select(key, F.col("w").alias("w"))
-    )
-    rank_key = F.struct("start_date", "ship_date", "ship_mode", "city")
-    j = opened.join(winner, key)
-    keeps = rank_key.eqNullSafe(F.col("w"))
-    fixed = j.select(
-        key, "order_date", "ship_date", "ship_mode", "city",
-        keeps.alias("is_current"),
-        "start_date",
-        F.when(keeps, open_end()).otherwise(F.col("w.start_date")).alias("end_date"),
-    )
+    # One row stays open, also among rows that differ only in their other columns.
+    latest = Window.partitionBy(key).orderBy(
+        *[F.desc_nulls_last(c) for c in ("start_date", "ship_date", "ship_mode", "city", "order_date", "end_date")])
+    ranked = opened.withColumns({"__keeps": F.row_number().over(latest) == 1, "__start": F.first("start_date").over(latest)})
+    fixed = ranked.select(
+        key, "order_date", "ship_date", "ship_mode", "city", F.col("__keeps").alias("is_current"), "start_date",
+        F.when(F.col("__keeps"), open_end()).otherwise(F.col("__start")).alias("end_date"))
     return fixed.unionByName(closed)

@@ -153,7 +153,7 @@ def outcome_counts(classified: DataFrame, history: DataFrame, seen: DataFrame,
     """Counts of every merge outcome, a row for each even when zero."""
     by_outcome = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
     hist = history.agg(
-        F.count(F.when(F.col(key).isNotNull() & ~is_open(), 1)).alias("closed_carried"),
+        F.count(F.when(~is_open(), 1)).alias("closed_carried"),
         F.count(F.when(F.col(key).isNull(), 1)).alias("null_key_rows"),
     )
     lines = seen.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("null_key_lines"))

@@ -356,31 +356,6 @@ def order_history_replay(spark: SparkSession, folder: str) -> DataFrame:
     return v.select(*scd2.HISTORY_COLUMNS)
 
 
-def history_versioned_write(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger of history versions, one per succeeded run, and the newest stored.
-
-    Version n belongs to the n-th succeeded run and holds every version opened
-    up to that run, so its row count is a running count of versions by the
-    run that opened them.  The newest version is written to a versioned table
-    and read back as the latest complete one.
-    """
-    lines = tables.order_lines(spark, folder)
-    files = tables.source_files(spark, folder)
-    load_runs = tables.load_runs(spark, folder)
-    v = replay_versions(lines, files, load_runs)
-    root = scratch_dir(spark, "order-history-versions")
-    layers.write_version(v.select(*scd2.HISTORY_COLUMNS), root)
-    opened = v.groupBy(F.col("start_run").alias("run_idx")).agg(F.count(F.lit(1)).alias("opened"))
-    runs = numbered_runs(load_runs)
-    w = Window.orderBy("run_idx").rowsBetween(Window.unboundedPreceding, 0)
-    ledger = runs.join(F.broadcast(opened), "run_idx", "left").select(
-        F.col("run_idx").cast("bigint").alias("version"), "run_id",
-        F.sum(F.coalesce(F.col("opened"), F.lit(0))).over(w).cast("bigint").alias("row_count"),
-    )
-    last = F.max("version").over(Window.partitionBy())
-    return ledger.withColumn("is_latest", F.col("version") == last)
-
-
 def history_activity_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per succeeded run: versions the run opened and closed, and orders open after it.
 

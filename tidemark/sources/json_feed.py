@@ -29,9 +29,9 @@ def line_reason(line: str | Column = "line") -> Column:
     """NULL for a complete JSON object, else 'empty' or 'malformed'."""
     raw = F.col(line) if isinstance(line, str) else line
     t = _trimmed(raw)
-    is_object = (
-        t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull()
-    )
+    # As the first of two array elements, the line can hold one value and nothing after it.
+    alone = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))).try_cast("array<variant>")
+    is_object = t.startswith("{") & t.endswith("}") & F.coalesce(F.size(alone) == 2, F.lit(False))
     return (
         F.when(raw.isNull() | (t == ""), F.lit("empty"))
         .when(~is_object, F.lit("malformed"))
@@ -73,7 +73,9 @@ def feed_records(json_records: DataFrame, line_col: str = "line",
         hit = F.get(F.filter(F.col("__m"), lambda e: e["nk"] == F.lit(name)), 0)
         member = F.concat(F.lit('"'), hit["k"], F.lit('"'))
         numbers = F.regexp_extract_all(line, F.lit(_NUMBER_MEMBER), 0)
-        written = F.get(F.filter(numbers, lambda m: m.startswith(member)), 0)
+        # A nested member of the same name has another value, unless it is the same number.
+        same = lambda m: F.trim(F.substring_index(m, ":", -1)).try_cast("double").cast("string").eqNullSafe(hit["v"])
+        written = F.get(F.filter(numbers, lambda m: m.startswith(member) & same(m)), 0)
         decimal = hit["v"].rlike(r"^-?[0-9][0-9]*[.eE]")
         value = F.when(decimal, F.coalesce(F.trim(F.substring_index(written, ":", -1)), hit["v"])) \
             .otherwise(hit["v"])
