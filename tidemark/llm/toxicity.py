@@ -74,28 +74,31 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, *, min_docs: in
     label; ``sparsity`` drives weights without a clear effect to zero.  Without texts of both labels the score is the same small value everywhere.
     """
     labels = np.asarray(labels, np.float64)
-    slots, sentences, docs, base, rows = [], [], [], 0, 0
+    weights, rows, share = np.zeros(1 << WEIGHT_BITS), len(labels), labels.mean() if len(labels) else 0.0
+    if not 0 < share < 1:
+        return ToxicityModel(weights, -12.0)
+    # First count in how many texts each word stands, then keep only the words that tell something.
+    texts_with, toxic = np.zeros(len(weights)), np.zeros(len(weights))
     for words in split_words(texts, NOT_LETTERS):
-        sentence = _sentences(words)
-        slot = _slots(words)
-        slots.append(slot.ravel())
-        sentences.append(np.repeat(sentence + base, slot.shape[1]))
+        seen = np.unique((words.doc[:, None] << WEIGHT_BITS | _slots(words)).ravel())
+        slot, label = seen & ((1 << WEIGHT_BITS) - 1), labels[words.rows.start + (seen >> WEIGHT_BITS)]
+        texts_with += np.bincount(slot, minlength=len(weights))
+        toxic += np.bincount(slot, label, len(weights))
+    used = (texts_with >= min_docs) & (np.abs(toxic - share * texts_with) >= MIN_DEVIATIONS * np.sqrt(share * (1 - share) * texts_with))
+    used[0] = False
+    slots, sentences, docs, base = [], [], [], 0
+    for words in split_words(texts, NOT_LETTERS):
+        sentence, slot = _sentences(words), _slots(words)
+        word, column = np.nonzero(used[slot])
+        slots.append(slot[word, column])
+        sentences.append(sentence[word] + base)
         n = int(sentence[-1]) + 1 if len(sentence) else 0
-        docs.append(words.doc[np.searchsorted(sentence, np.arange(n))] + rows)
-        base, rows = base + n, rows + len(words.rows)
-    weights = np.zeros(1 << WEIGHT_BITS)
-    if not rows or not 0 < labels.sum() < len(labels) or not base:
+        docs.append(words.doc[np.searchsorted(sentence, np.arange(n))] + words.rows.start)
+        base += n
+    if not base:
         return ToxicityModel(weights, -12.0)
     slot, sentence, doc = map(np.concatenate, (slots, sentences, docs))
-    seen = np.unique(doc[sentence] << WEIGHT_BITS | slot)
-    seen, label = seen & ((1 << WEIGHT_BITS) - 1), labels[seen >> WEIGHT_BITS]
-    texts_with, toxic = np.bincount(seen, minlength=len(weights)), np.bincount(seen, label, len(weights))
-    share = labels.mean()
-    used = (texts_with >= min_docs) & (np.abs(toxic - share * texts_with) >= MIN_DEVIATIONS * np.sqrt(share * (1 - share) * texts_with))
-    used[0] = False
-    keep = used[slot]
-    names, slot = np.unique(slot[keep], return_inverse=True)
-    sentence = sentence[keep]
+    names, slot = np.unique(slot, return_inverse=True)
     w, bias = np.zeros(len(names)), np.log(labels.mean() * rows / base)
     first, second, rate = np.zeros(len(names) + 1), np.zeros(len(names) + 1), 0.15
     for step in range(1, steps + 1):
