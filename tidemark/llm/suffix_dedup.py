@@ -80,7 +80,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                     [batch.column(0).take(rows), batch.column(2).take(rows), pa.array((at - words.first[words.doc[at]]).astype(np.int32)), pa.array(groups.view(np.int64))],
                     ["doc_id", "doc", "at", "start"])
 
-    starts = staged(texts.mapInArrow(choose, "doc_id long, doc long, at int, start long"), "minimisers")
+    starts = texts.mapInArrow(choose, "doc_id long, doc long, at int, start long")  # cheaper to find twice than to store
     shared = staged(starts.groupBy("start").agg(F.count("*").alias("n")).where("n > 1").select("start"), "shared-minimisers")
     held = starts.join(shared, "start").groupBy(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc")).agg(F.collect_set("at").alias("places"))
     chosen = texts.join(held, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("doc").eqNullSafe(F.col("_doc"))).select("doc_id", "text", "doc", "places").dropDuplicates(["doc_id", "doc"])
