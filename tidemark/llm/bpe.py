@@ -9,9 +9,13 @@ map the file into memory.  Words it lacks are merged by the rules, with the same
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.workspace import scratch_dir
 
 _SPACE = regex.compile(r"\p{White_Space}+")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 _OUT_BYTES = 1 << 20
 
 
@@ -36,7 +41,7 @@ class Merges:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in rules["model"]["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(pairs)}
         pattern = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.word = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.names = {i: t for t, i in (self.ids | self.special).items()}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -46,25 +51,33 @@ class Merges:
         self.letters = [chr(b if b in printable else next(others)) for b in range(256)]
 
     def words(self, text: str | None) -> list[str]:
-        """The text's words in order; special tokens are words of their own."""
+        """The text's words in order, as white space separates them; special tokens stand alone, marked by a line feed."""
         text = text or ""
         if self.specials is None or not any(s in text for s in self.special):
             return self._plain(text)
-        return [w for i, part in enumerate(self.specials.split(text)) for w in ([part] if i % 2 else self._plain(part))]
+        return [w for i, part in enumerate(self.specials.split(text)) for w in (["\n" + part] if i % 2 else self._plain(part))]
 
-    def _plain(self, text: str) -> list[str]:
+    @staticmethod
+    def _plain(text: str) -> list[str]:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # letters are lowered one by one
-        return self.word.findall(_SPACE.sub(" ", text).lower())
+        text = text.lower()
+        if _SEPARATORS.search(text):  # Python counts these as white space, the tokenizer does not
+            return [w for w in _SPACE.split(text) if w]
+        return text.split()
 
     def encode(self, word: str) -> list[int]:
-        """Ids of one word: the pair of lowest rank is merged first, the leftmost of equals."""
-        if word in self.special:
-            return [self.special[word]]
+        """Ids of a word, which the pattern may split further."""
+        if word[0] == "\n":
+            return [self.special[word[1:]]]
+        return [i for part in self.pattern.findall(word) for i in self._merge(part)]
+
+    def _merge(self, word: str) -> list[int]:
+        """The pair of lowest rank is merged first, the leftmost of equals."""
         parts = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
         parts[-1] += self.suffix
         if len(parts) > 64:
-            return self._encode_long(parts)
+            return self._merge_long(parts)
         rank, none = self.rank.get, len(self.rank)
         ranks = [rank(p, none) for p in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) < none:
@@ -77,7 +90,7 @@ class Merges:
                 ranks[i] = rank((parts[i], parts[i + 1]), none)
         return [self.ids[p] for p in parts]
 
-    def _encode_long(self, parts: list[str]) -> list[int]:
+    def _merge_long(self, parts: list[str]) -> list[int]:
         """The same with a queue, for words of any length."""
         from heapq import heapify, heappop, heappush
 
@@ -173,18 +186,70 @@ class Lexicon:
         return place
 
 
+@lru_cache(maxsize=2)
+def _merges(spec: str) -> Merges:
+    return Merges(spec)
+
+
+class Encoder:
+    """Encodes texts with a lexicon, and remembers other words up to a bound."""
+
+    MOST_WORDS = 300_000
+
+    def __init__(self, spec: str, table: np.ndarray):
+        self.merges, self.lexicon = _merges(spec), Lexicon(table)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.spelled: list[str] = []
+        self.flat, self.start = array("i"), array("q", [0])
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.number) > self.MOST_WORDS:
+            self._forget()
+        new = [w for w in words if w not in self.number]
+        for word, place in zip(new, self.lexicon.find([w.encode("utf-8", "surrogatepass") for w in new]).tolist()):
+            ids = self.merges.encode(word) if place < 0 else self.lexicon.ids[self.lexicon.first[place] : self.lexicon.first[place + 1]].tolist()
+            self.number[word] = len(self.spelled)
+            self.spelled.append(" ".join([self.merges.names[i] for i in ids]))
+            self.flat.extend(ids)
+            self.start.append(len(self.flat))
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """All ids in a row, where each text's begin (and the last ends), and what each text's ids spell."""
+        rows = [self.merges.words(t) for t in texts]
+        words = list(chain.from_iterable(rows))
+        self._learn(set(words))
+        number = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        start = np.array(self.start, np.int64)
+        size = np.diff(start)[number] if len(start) > 1 else number
+        ends = np.concatenate(([0], np.cumsum(size)))
+        ids = np.array(self.flat, np.int32)[np.repeat(start[number] - ends[:-1], size) + np.arange(ends[-1])]
+        cuts = np.cumsum([0, *map(len, rows)])
+        spelled = list(map(self.spelled.__getitem__, number.tolist()))
+        return ids, ends[cuts], [" ".join(spelled[a:b]) for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+
+
+@lru_cache(maxsize=1)
+def _encoder(spec: str, lexicon: str) -> Encoder:
+    """One for all tasks of a Python worker."""
+    return Encoder(spec, np.memmap(lexicon, np.int64, "r"))
+
+
 def frequent_words(docs: DataFrame, spec: str, most: int) -> list[str]:
     """The ``most`` commonest words of all texts, counted over every document; ties in code point order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges, counts = Merges(spec), Counter()
+        merges, counts = _merges(spec), Counter()
+        out = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch.column(0):
                 counts.update(merges.words(text.as_py()))
                 if len(counts) > 200_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+                    yield out()
                     counts.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        yield out()
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return counted.orderBy(F.desc("n"), "word").limit(most).select("word").toArrow().column(0).to_pylist()
@@ -213,45 +278,23 @@ def encode_corpus(docs: DataFrame, tokenizer: str, lexicon_words: int = 150_000)
     """
     with open(tokenizer, encoding="utf-8") as file:
         spec = file.read()
-    merges = Merges(spec)
-    words = sorted(w.encode("utf-8", "surrogatepass") for w in frequent_words(docs, spec, lexicon_words) if w not in merges.special)
+    merges = _merges(spec)
+    words = sorted(w.encode("utf-8", "surrogatepass") for w in frequent_words(docs, spec, lexicon_words))
     name = _ship(docs, Lexicon.compile(words, merges.encode))
     rules = docs.sparkSession.sparkContext.broadcast(spec)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = Merges(rules.value)
-        lexicon = Lexicon(np.memmap(SparkFiles.get(name), np.int64, "r"))
-        ids: dict[str, list[int]] = {}
-        text_of: dict[str, str] = {}
-
-        def learn(new: list[str]) -> None:
-            if len(ids) > 300_000:
-                ids.clear()
-                text_of.clear()
-            new = [w for w in new if w not in ids]
-            for word, place in zip(new, lexicon.find([w.encode("utf-8", "surrogatepass") for w in new]).tolist()):
-                ids[word] = merges.encode(word) if place < 0 else lexicon.ids[lexicon.first[place] : lexicon.first[place + 1]].tolist()
-                text_of[word] = " ".join([merges.names[i] for i in ids[word]])
-
-        def batch_of(keys: pa.Array, rows: list[list[str]]) -> pa.RecordBatch:
-            learn(list({w for row in rows for w in row}))
-            found = [[i for w in row for i in ids[w]] for row in rows]
-            sizes = np.cumsum([0, *map(len, found)])
-            flat = np.fromiter((i for x in found for i in x), np.int32, int(sizes[-1]))
-            return pa.RecordBatch.from_arrays(
-                [keys, pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(flat)), pa.array([" ".join([text_of[w] for w in row]) for row in rows], pa.string())],
-                ["doc_id", "ids", "decoded"])
-
+        encoder = _encoder(rules.value, SparkFiles.get(name))
         for batch in batches:
-            at, rows, held = 0, [], 0
-            for number, text in enumerate(batch.column(1)):
-                text = text.as_py() or ""
-                rows.append(merges.words(text))
-                held += len(text)
-                if held > _OUT_BYTES:
-                    yield batch_of(batch.column(0).slice(at, len(rows)), rows)
-                    at, rows, held = number + 1, [], 0
-            if rows:
-                yield batch_of(batch.column(0).slice(at, len(rows)), rows)
+            at, texts, held = 0, [], 0
+            for number, text in enumerate(batch.column(1), 1):
+                texts.append(text.as_py())
+                held += len(texts[-1] or "")
+                if held > _OUT_BYTES or number == batch.num_rows:
+                    ids, ends, decoded = encoder.encode(texts)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(decoded, pa.string())],
+                        ["doc_id", "ids", "decoded"])
+                    at, texts, held = number, [], 0
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(each, "doc_id long, ids array<int>, decoded string")
