@@ -33,7 +33,7 @@ def texts():
 def test_words_are_encoded_as_the_library_does(library):
     merges = Merges(open(TOKENIZER, encoding="utf-8").read())
     for text in texts():
-        got = [i for w in merges.words(text) for i in merges.encode(w)]
+        got = [i for ids in merges.encode(merges.words(text)) for i in ids]
         assert got == library.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
@@ -41,7 +41,7 @@ def test_lexicon_finds_its_words_only():
     rng = random.Random(3)
     words = sorted({"".join(rng.choices(["ing", "er", "a", "th", "é"], k=rng.randrange(1, 6))).encode() for _ in range(2000)})
     inside, outside = words[::2], words[1::2]
-    lexicon = Lexicon(Lexicon.compile(inside, lambda w: [len(w), ord(w[0])]))
+    lexicon = Lexicon(Lexicon.compile(inside, lambda ws: [[len(w), ord(w[0])] for w in ws]))
     place = lexicon.find(inside)
     assert place.tolist() == list(range(len(inside))) and (lexicon.find(outside) == -1).all()
     assert len(lexicon.final) < sum(map(len, inside)) / 5

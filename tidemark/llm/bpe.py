@@ -15,6 +15,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -29,6 +30,8 @@ from tidemark.sources.workspace import scratch_dir
 _SPACE = regex.compile(r"\p{White_Space}+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _OUT_BYTES = 1 << 20
+_MERGED_AT_ONCE = 4096
+_LONG_WORD = 64
 
 
 class Merges:
@@ -49,6 +52,14 @@ class Merges:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = iter(range(256, 512))
         self.letters = [chr(b if b in printable else next(others)) for b in range(256)]
+        # The same rules over ids, for many words at once.
+        keys = np.array([self.ids[a] << 32 | self.ids[b] for a, b in self.rank], np.int64)
+        order = np.argsort(keys)
+        self.pairs, self.pair_rank = keys[order], np.array(list(self.rank.values()), np.int64)[order]
+        self.made = np.zeros(max(self.rank.values(), default=-1) + 1, np.int64)
+        self.made[list(self.rank.values())] = [self.ids[a + b] for a, b in self.rank]
+        self.letter_ids = np.array([self.ids[x + end] for end in ("", self.suffix) for x in self.letters], np.int64)
+        self.letter_ranks = self._ranks(self.letter_ids[:, None], self.letter_ids) if len(self.made) else np.zeros((512, 512), np.int64)
 
     def words(self, text: str | None) -> list[str]:
         """The text's words in order, as white space separates them; special tokens stand alone, marked by a line feed."""
@@ -66,34 +77,56 @@ class Merges:
             return [w for w in _SPACE.split(text) if w]
         return text.split()
 
-    def encode(self, word: str) -> list[int]:
-        """Ids of a word, which the pattern may split further."""
-        if word[0] == "\n":
-            return [self.special[word[1:]]]
-        return [i for part in self.pattern.findall(word) for i in self._merge(part)]
-
-    def _merge(self, word: str) -> list[int]:
-        """The pair of lowest rank is merged first, the leftmost of equals."""
-        parts = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
-        parts[-1] += self.suffix
-        if len(parts) > 64:
-            return self._merge_long(parts)
-        rank, none = self.rank.get, len(self.rank)
-        ranks = [rank(p, none) for p in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), none)
-        return [self.ids[p] for p in parts]
-
-    def _merge_long(self, parts: list[str]) -> list[int]:
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; the pattern may split a word further."""
+        split = [[] if w[0] == "\n" else self.pattern.findall(w) for w in words]
+        parts = list(dict.fromkeys(chain.from_iterable(split)))
+        ids = dict(zip(parts, self._merge([p.encode("utf-8", "surrogatepass") for p in parts])))
+        return [[i for p in found for i in ids[p]] if found or w[0] != "\n" else [self.special[w[1:]]] for w, found in zip(words, split)]
+
+    def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of ids; pairs that are never merged rank last."""
+        key = a << 32 | b
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.pair_rank[at], len(self.made))
+
+    def _merge(self, words: list[bytes]) -> list[list[int]]:
+        """The pair of lowest rank is merged first, the leftmost of equals; one pair of every word at a time."""
+        out: list[list[int]] = [[]] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        while order and (len(words[order[-1]]) > _LONG_WORD or not len(self.made)):
+            i = order.pop()
+            out[i] = self._merge_long(words[i])
+        for start in range(0, len(order), _MERGED_AT_ONCE):
+            row = np.array(order[start : start + _MERGED_AT_ONCE])
+            width = len(words[row[-1]])
+            data = np.frombuffer(b"".join([words[i].ljust(width, b"\0") for i in row]), np.uint8).reshape(-1, width)
+            size = np.array([len(words[i]) for i in row])
+            place = np.arange(width)
+            letter = data + 256 * (place == size[:, None] - 1)  # the last one carries the word's end
+            ids, rank = self.letter_ids[letter], np.full(letter.shape, len(self.made), np.int64)
+            rank[:, :-1] = np.where(place[1:] < size[:, None], self.letter_ranks[letter[:, :-1], letter[:, 1:]], len(self.made))
+            while len(row):
+                best = rank.argmin(axis=1)
+                low = rank[np.arange(len(row)), best]
+                on = low < len(self.made)
+                for i, n, found in zip(row[~on].tolist(), size[~on].tolist(), ids[~on].tolist()):
+                    out[i] = found[:n]
+                row, size, ids, rank, best = row[on], size[on] - 1, ids[on], rank[on], best[on]
+                at, kept = np.arange(len(row)), np.ones(ids.shape, bool)
+                ids[at, best] = self.made[low[on]]
+                kept[at, best + 1] = False  # every word gets shorter by one
+                ids, rank = (x[kept].reshape(len(row), x.shape[1] - 1) for x in (ids, rank))
+                after = np.minimum(best + 1, ids.shape[1] - 1)
+                rank[at, best] = np.where(best + 1 < size, self._ranks(ids[at, best], ids[at, after]), len(self.made))
+                at, best = at[best > 0], best[best > 0]
+                rank[at, best - 1] = self._ranks(ids[at, best - 1], ids[at, best])
+        return out
+
+    def _merge_long(self, word: bytes) -> list[int]:
         """The same with a queue, for words of any length."""
-        from heapq import heapify, heappop, heappush
-
+        parts = [self.letters[b] for b in word]
+        parts[-1] += self.suffix
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
         queue = [(r, i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (r := self.rank.get((a, b))) is not None]
         heapify(queue)
@@ -160,7 +193,7 @@ class Lexicon:
                 passed += held[target]
             held[number] = passed
         order = np.argsort(np.array(keys, np.int64), kind="stable")
-        ids = [encode(w.decode("utf-8", "surrogatepass")) for w in words]
+        ids = encode([w.decode("utf-8", "surrogatepass") for w in words]) if words else []
         parts = [[len(done), len(keys), len(words)], *(np.array(x, np.int64)[order] for x in (keys, to, skip)), [int(f) for f, _ in reversed(done)],
                  np.cumsum([0, *map(len, ids)]), np.array([i for x in ids for i in x], np.int64)]
         return np.concatenate([np.asarray(x, np.int64) for x in parts])
@@ -209,8 +242,10 @@ class Encoder:
         if len(self.number) > self.MOST_WORDS:
             self._forget()
         new = [w for w in words if w not in self.number]
-        for word, place in zip(new, self.lexicon.find([w.encode("utf-8", "surrogatepass") for w in new]).tolist()):
-            ids = self.merges.encode(word) if place < 0 else self.lexicon.ids[self.lexicon.first[place] : self.lexicon.first[place + 1]].tolist()
+        places = self.lexicon.find([w.encode("utf-8", "surrogatepass") for w in new]).tolist()
+        merged = iter(self.merges.encode([w for w, place in zip(new, places) if place < 0]))
+        for word, place in zip(new, places):
+            ids = next(merged) if place < 0 else self.lexicon.ids[self.lexicon.first[place] : self.lexicon.first[place + 1]].tolist()
             self.number[word] = len(self.spelled)
             self.spelled.append(" ".join([self.merges.names[i] for i in ids]))
             self.flat.extend(ids)
