@@ -13,7 +13,6 @@ from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.simhash import anchors, fingerprint, homes, near_fingerprints, simhash_groups
 from tidemark.llm.suffix_dedup import repeated_passages
-from tidemark.llm import suffix_dedup
 
 
 def lower(text):
@@ -180,9 +179,7 @@ def plain_passages(texts, n):
     return {k: {j for i in range(len(w) - n + 1) if len(where[tuple(w[i : i + n])]) > 1 for j in range(i, i + n)} for k, w in split.items()}
 
 
-@pytest.mark.parametrize("flush", [20_000, 64])
-def test_repeated_passages(spark, monkeypatch, flush):
-    monkeypatch.setattr(suffix_dedup, "_FLUSH", flush)
+def test_repeated_passages(spark):
     rng = random.Random(4)
     shared = [words(rng.choice((49, 50, 51, 60, 130, 400)), 100 + i) for i in range(12)]
     texts = {}
@@ -197,3 +194,16 @@ def test_repeated_passages(spark, monkeypatch, flush):
         got[r.doc_id] |= set(range(r.start_word, r.end_word))
     assert dict(got) == {k: v for k, v in plain_passages(texts, 50).items() if v}
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_repeated_many_times(spark):
+    block, phrase = words(60, 1), words(12, 2)
+    texts = {1: block * 40, 2: block * 40}
+    for i in range(3, 60):  # one phrase in many documents, at the end of a passage that only two of them hold
+        texts[i] = [*words(45, 77 if i in (20, 40) else 100 + i), *phrase, *words(45, 200 + i)]
+    texts = {k: " ".join(w) for k, w in texts.items()}
+    got = defaultdict(set)
+    for r in repeated_passages(documents(spark, texts.items())).collect():
+        got[r.doc_id] |= set(range(r.start_word, r.end_word))
+        assert r.other_doc_id == {1: 2, 2: 1, 20: 40, 40: 20}[r.doc_id]
+    assert dict(got) == {k: v for k, v in plain_passages(texts, 50).items() if v}

@@ -1,10 +1,10 @@
-"""Passages that repeat across documents, by a sparse suffix array.
+"""Passages that repeat across documents, by the hashes of their windows.
 
-Of all suffixes only those that start at a minimiser are kept: the least hash among the word groups of
-every window.  A repeated passage as long as a window has the same minimiser in each copy.  Suffixes whose
-first words occur once are set aside.  The others are sorted over the cluster; neighbours are compared,
-and matches extended to the left and right.  Overlapping matches of a document add up to whole passages, so
-each suffix needs to carry no more than a window's words.
+A passage repeats when another document holds one of its windows of ``min_words`` words.  To hash every
+window of a corpus would take a row per word, so windows are set aside first by their minimiser: the least
+hash among their word groups.  Equal windows have equal minimisers, so a window whose minimiser occurs once is
+unique.  All others are compared, however many share a minimiser: each window's hash is grouped with the
+two smallest documents that hold it, which takes no pairs.
 """
 
 from __future__ import annotations
@@ -13,18 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import staged
-from tidemark.llm.words import mix, span_hashes, split_words
+from tidemark.llm.words import span_hashes, split_words
 
 GROUP_WORDS = 12
 """Words hashed together to choose minimisers."""
-NEIGHBOURS = 16
-"""Suffixes compared on either side of each."""
-_FLUSH = 20_000
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -37,38 +33,38 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return out
 
 
-def minimisers(hashes: np.ndarray, doc: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words that start a minimiser, and the hashes of their word groups."""
-    span = min_words - GROUP_WORDS + 1
+def least_groups(hashes: np.ndarray, doc: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all word groups, and the least one in the window that starts at each word; 0 where none fits into the text."""
     if len(hashes) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     at = np.arange(len(hashes) - GROUP_WORDS + 1)
     groups = np.maximum(span_hashes(hashes, at, at + GROUP_WORDS), np.uint64(1))
-    least = _slide(groups, span, np.minimum)
-    least[doc[: len(least)] != doc[min_words - 1 :]] = 0  # windows that reach into the next text
+    least = _slide(groups, min_words - GROUP_WORDS + 1, np.minimum)
+    least[doc[: len(least)] != doc[min_words - 1 :]] = 0
+    return groups, least
+
+
+def minimisers(hashes: np.ndarray, doc: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that start a minimiser, and the hashes of their word groups."""
+    groups, least = least_groups(hashes, doc, min_words)
+    if not len(groups):
+        return np.zeros(0, np.int64), groups
+    span = min_words - GROUP_WORDS + 1
     wide = np.concatenate([np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)])
     at = np.flatnonzero(_slide(wide, span, np.maximum) == groups)
     return at, groups[at]
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Leading columns in which rows of ``a`` and ``b`` agree."""
-    differs = np.concatenate([a != b, np.ones((len(a), 1), bool)], axis=1)
-    return differs.argmax(axis=1)
-
-
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that stand in more than one document of ``docs`` (doc_id, text).
 
     Returns one row per passage: doc_id, start_word and end_word (words counted from 0, the end not
-    included), other_doc_id (the smallest doc_id that a part of it was matched with) and passage, its text.
+    included), other_doc_id (the smallest doc_id of the other documents that hold a window of it) and passage, its text.
     Words are compared with A-Z lower-cased; white space does not matter.  Passages that overlap or touch are one.
     Null, empty and shorter texts have none.  Rows that agree in doc_id and text are one document.
     """
     if min_words <= GROUP_WORDS:
         raise ValueError(f"min_words must exceed {GROUP_WORDS}")
-    left_words = min_words - GROUP_WORDS
-    width = left_words * 4
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("doc"))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,90 +86,32 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             for words in split_words(batch.column(1)):
                 places = batch.column(3).slice(words.rows.start, len(words.rows))
                 rows = np.repeat(np.arange(len(words.rows)), places.value_lengths().to_numpy())
-                at = places.flatten().to_numpy() + words.first[rows]
-                # Past a text's ends stands a value of its own, which matches no other text.
-                ids = batch.column(0).slice(words.rows.start, len(words.rows)).fill_null(-1).to_numpy().view(np.uint64)
-                texts_of = batch.column(2).slice(words.rows.start, len(words.rows)).fill_null(0).to_numpy().view(np.uint64)
-                own = (mix(texts_of ^ mix(ids)) >> np.uint64(32)).astype(np.uint32)
-                short = (words.hash >> np.uint64(32)).astype(np.uint32)
-                for a in range(0, len(at), _FLUSH):
-                    here, row = at[a : a + _FLUSH, None], rows[a : a + _FLUSH]
-                    def around(index: np.ndarray) -> pa.Array:
-                        inside = (index >= words.first[row][:, None]) & (index < words.first[row + 1][:, None])
-                        values = np.where(inside, short[np.clip(index, 0, len(short) - 1)], own[row][:, None]).astype(">u4")
-                        return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(values), [None, pa.py_buffer(values.tobytes())]).cast(pa.binary())
-                    right = around(here + GROUP_WORDS + np.arange(left_words))
-                    left = around(here - 1 - np.arange(left_words))
-                    start = span_hashes(words.hash, here[:, 0], here[:, 0] + GROUP_WORDS).view(np.int64)
-                    source = pa.array(row + words.rows.start)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(source), batch.column(2).take(source), pa.array((here[:, 0] - words.first[row]).astype(np.int32)), pa.array(start), right, left],
-                        ["doc_id", "doc", "at", "start", "right", "left"])
-
-    suffix = "doc_id long, doc long, at int, start long, right binary, left binary"
-    order = ["start", "right", "left", "doc_id", "doc", "at"]
-    suffixes = chosen.mapInArrow(cut, suffix).repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def matches(rows: pa.Table) -> pa.Table:
-        ids, doc, at, start = (rows.column(c).to_numpy() for c in ("doc_id", "doc", "at", "start"))
-        words = lambda c: np.frombuffer(b"".join(rows.column(c).to_pylist()), ">u4").reshape(-1, left_words)
-        right, left = words("right"), words("left")
-        found = []
-        for step in range(1, min(NEIGHBOURS + 1, len(doc))):
-            a = np.flatnonzero((start[step:] == start[:-step]) & ((doc[step:] != doc[:-step]) | (ids[step:] != ids[:-step])))
-            if not len(a):
-                continue
-            b = a + step
-            back, on = _common(left[a], left[b]), _common(right[a], right[b]) + GROUP_WORDS
-            long = back + on >= min_words
-            found += [(x[long], (at[x] - back)[long], (at[x] + on)[long], y[long]) for x, y in ((a, b), (b, a))]
-        row, first, last, other = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(4))
-        spans = pa.table({"doc_id": rows.column("doc_id").take(pa.array(row)), "doc": pa.array(doc[row]), "start_word": pa.array(first.astype(np.int32)),
-                          "end_word": pa.array(last.astype(np.int32)), "other_doc_id": rows.column("doc_id").take(pa.array(other))})
-        return spans.group_by(["doc_id", "doc", "start_word", "end_word"]).aggregate([("other_doc_id", "min")]).select(
-            ["doc_id", "doc", "start_word", "end_word", "other_doc_id_min"]).rename_columns(spans.column_names)
-
-    span = "doc_id long, doc long, start_word int, end_word int, other_doc_id long"
-    names = [x.split()[0] for x in suffix.split(", ")]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Matches within the partition; its first and last suffixes go out as they are, to meet their neighbours."""
-        part, held, first = TaskContext.get().partitionId(), None, True
-
-        def out(spans: pa.Table | None, edge: pa.Table | None, last: bool) -> Iterator[pa.RecordBatch]:
-            n = len(spans) if spans is not None else len(edge)
-            columns = {c: spans.column(c) if spans is not None else edge.column(c) if c in ("doc_id", "doc") else pa.nulls(n, pa.int64() if c == "other_doc_id" else pa.int32())
-                       for c in ("doc_id", "doc", "start_word", "end_word", "other_doc_id")}
-            columns["part"] = pa.array([None if edge is None else part * 2 + last] * n, pa.int32())
-            for c, kind in (("at", pa.int32()), ("start", pa.int64()), ("right", pa.binary()), ("left", pa.binary())):
-                columns[c] = edge.column(c) if edge is not None else pa.nulls(n, kind)
-            yield from pa.table(columns).combine_chunks().to_batches()
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, _FLUSH):
-                new = pa.Table.from_batches([batch.slice(at, _FLUSH)])
-                if first:
-                    yield from out(None, new.slice(0, NEIGHBOURS), False)
-                    first = False
-                held = new if held is None else pa.concat_tables([held.slice(max(0, len(held) - NEIGHBOURS)), new])
-                yield from out(matches(held), None, False)
-        if held is not None:
-            yield from out(None, held.slice(max(0, len(held) - NEIGHBOURS)), True)
-
-    def meet(edges: pa.Table) -> pa.Table:
-        return matches(edges.sort_by([(c, "ascending") for c in ("part", "start", "right", "left", "doc_id", "doc", "at")]).select(names))
-
-    found = staged(suffixes.mapInArrow(compare, f"{span}, part int, at int, start long, right binary, left binary"), "matches")
-    # A border is where a part that holds suffixes meets the next; few suffixes of each part take part.
-    borders = found.where("part is not null").withColumn("border", F.dense_rank().over(Window.orderBy(F.expr("part div 2"))) + F.col("part") % 2)
-    across = borders.groupBy("border").applyInArrow(meet, span)
-    spans = found.where("part is null").select(*[x.split()[0] for x in span.split(", ")]).unionByName(across)
-    order_in = Window.partitionBy("doc_id", "doc").orderBy("start_word", "end_word")
-    reach = F.max("end_word").over(order_in.rowsBetween(Window.unboundedPreceding, -1))
+                groups, least = least_groups(words.hash, words.doc, min_words)
+                at = np.flatnonzero(np.isin(least, groups[places.flatten().to_numpy() + words.first[rows]]))
+                window, row = span_hashes(words.hash, at, at + min_words), words.doc[at]
+                order = np.lexsort((window, row))
+                again = (np.diff(window[order]) == 0) & (np.diff(row[order]) == 0)
+                fresh = np.ones(len(at), bool)
+                fresh[order[1:][again]] = False
+                source = pa.array(row + words.rows.start)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(source), batch.column(2).take(source), pa.array((at - words.first[row]).astype(np.int32)), pa.array(window.view(np.int64)), pa.array(fresh)],
+                    ["doc_id", "doc", "at", "window", "fresh"])
+
+    windows = staged(chosen.mapInArrow(cut, "doc_id long, doc long, at int, window long, fresh boolean"), "windows")
+    # Every document brings a window once, and each task sends on no more than two documents of a window.
+    document = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc")
+    in_order = Window.partitionBy("window").orderBy(F.col("doc_id").isNull(), "doc_id", "doc")
+    holders = (
+        windows.where("fresh").select("window", "doc_id", "doc", "at").withColumn("rank", F.row_number().over(in_order)).where("rank <= 2")
+        .groupBy("window").agg(F.min(F.struct(document.alias("document"), "at")).alias("one"), F.max(document).alias("two"), F.count("*").alias("n")).where("n = 2").drop("n")
+    )
+    other = F.when(document == F.col("one.document"), F.col("two.doc_id")).otherwise(F.col("one.document.doc_id"))
+    order_in = Window.partitionBy("doc_id", "doc").orderBy("at")
+    shared_windows = windows.join(holders, "window").select("doc_id", "doc", "at", other.alias("other_doc_id"))
     passages = (
-        spans.groupBy("doc_id", "doc", "start_word", "end_word").agg(F.min("other_doc_id").alias("other_doc_id"))
-        .withColumn("new", F.coalesce((F.col("start_word") > reach).cast("int"), F.lit(1))).withColumn("number", F.sum("new").over(order_in))
-        .groupBy("doc_id", "doc", "number").agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("other_doc_id").alias("other_doc_id"))
+        shared_windows.withColumn("new", F.coalesce((F.col("at") > F.lag("at").over(order_in) + min_words).cast("int"), F.lit(1))).withColumn("number", F.sum("new").over(order_in))
+        .groupBy("doc_id", "doc", "number").agg(F.min("at").alias("start_word"), (F.max("at") + min_words).alias("end_word"), F.min("other_doc_id").alias("other_doc_id"))
         .groupBy(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start_word", "end_word", "other_doc_id")).alias("passages"))
     )
     word = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
