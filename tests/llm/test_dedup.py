@@ -207,3 +207,16 @@ def test_passages_repeated_many_times(spark):
         got[r.doc_id] |= set(range(r.start_word, r.end_word))
         assert r.other_doc_id == {1: 2, 2: 1, 20: 40, 40: 20}[r.doc_id]
     assert dict(got) == {k: v for k, v in plain_passages(texts, 50).items() if v}
+
+
+def test_passage_classes(spark):
+    one, two, three = words(60, 1), words(70, 2), words(55, 3)
+    texts = {i: [*words(30, 100 + i, 10**12), *one, *words(30, 200 + i, 10**12)] for i in range(10, 90)}
+    texts |= {1: [*two, *three], 2: two, 3: [*words(9, 5), *three], 4: [*words(80, 6, 10**12), *one, *words(70, 7, 10**12), *words(60, 8)], 5: words(60, 8)}
+    rows = repeated_passages(documents(spark, [(k, " ".join(w)) for k, w in texts.items()])).collect()
+    classes = defaultdict(set)
+    for r in rows:
+        classes[r.class_id].add((r.doc_id, r.start_word))
+    alike = {(i, 30) for i in range(10, 90)} | {(4, 80)}
+    assert sorted(map(sorted, classes.values())) == sorted(map(sorted, [alike, {(1, 0), (2, 0), (3, 9)}, {(4, 210), (5, 0)}]))
+    assert all(r.other_doc_id == (4 if r.doc_id > 9 else 10) for r in rows if (r.doc_id, r.start_word) in alike)

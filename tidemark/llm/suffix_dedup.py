@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import components
 from tidemark.llm.staging import staged
 from tidemark.llm.words import span_hashes, split_words
 
@@ -59,7 +60,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that stand in more than one document of ``docs`` (doc_id, text).
 
     Returns one row per passage: doc_id, start_word and end_word (words counted from 0, the end not
-    included), other_doc_id (the smallest doc_id of the other documents that hold a window of it) and passage, its text.
+    included), other_doc_id (the smallest doc_id of the other documents that hold a window of it),
+    class_id (equal for passages that share a window, directly or through others) and passage, its text.
     Words are compared with A-Z lower-cased; white space does not matter.  Passages that overlap or touch are one.
     Null, empty and shorter texts have none.  Rows that agree in doc_id and text are one document.
     """
@@ -78,13 +80,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     starts = texts.mapInArrow(choose, "doc_id long, doc long, at int, start long")  # cheaper to find twice than to store
     shared = staged(starts.groupBy("start").agg(F.count("*").alias("n")).where("n > 1").select("start"), "shared-minimisers")
-    held = starts.join(shared, "start").groupBy(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc")).agg(F.collect_set("at").alias("places"))
-    chosen = texts.join(held, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("doc").eqNullSafe(F.col("_doc"))).select("doc_id", "text", "doc", "places").dropDuplicates(["doc_id", "doc"])
+    order = [F.col("_id").isNull(), F.col("_id"), F.col("_doc")]
+    # Documents are numbered in the order of doc_id, so that windows carry one short number and the least one has the least doc_id.
+    held = staged(
+        starts.join(shared, "start").groupBy(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc")).agg(F.collect_set("at").alias("places"))
+        .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("number", F.monotonically_increasing_id()), "documents")
+    is_held = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("doc") == F.col("_doc"))
+    chosen = texts.join(held, is_held).select("number", "text", "places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column(1)):
-                places = batch.column(3).slice(words.rows.start, len(words.rows))
+                places = batch.column(2).slice(words.rows.start, len(words.rows))
                 rows = np.repeat(np.arange(len(words.rows)), places.value_lengths().to_numpy())
                 groups, least = least_groups(words.hash, words.doc, min_words)
                 at = np.flatnonzero(np.isin(least, groups[places.flatten().to_numpy() + words.first[rows]]))
@@ -95,28 +102,41 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 fresh[order[1:][again]] = False
                 source = pa.array(row + words.rows.start)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(source), batch.column(2).take(source), pa.array((at - words.first[row]).astype(np.int32)), pa.array(window.view(np.int64)), pa.array(fresh)],
-                    ["doc_id", "doc", "at", "window", "fresh"])
+                    [batch.column(0).take(source), pa.array((at - words.first[row]).astype(np.int32)), pa.array(window.view(np.int64)), pa.array(fresh)],
+                    ["number", "at", "window", "fresh"])
 
-    windows = staged(chosen.mapInArrow(cut, "doc_id long, doc long, at int, window long, fresh boolean"), "windows")
+    windows = staged(chosen.mapInArrow(cut, "number long, at int, window long, fresh boolean"), "windows")
     # Every document brings a window once, and each task sends on no more than two documents of a window.
-    document = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc")
-    in_order = Window.partitionBy("window").orderBy(F.col("doc_id").isNull(), "doc_id", "doc")
     holders = (
-        windows.where("fresh").select("window", "doc_id", "doc", "at").withColumn("rank", F.row_number().over(in_order)).where("rank <= 2")
-        .groupBy("window").agg(F.min(F.struct(document.alias("document"), "at")).alias("one"), F.max(document).alias("two"), F.count("*").alias("n")).where("n = 2").drop("n")
+        windows.where("fresh").select("window", "number", "at").withColumn("rank", F.dense_rank().over(Window.partitionBy("window").orderBy("number"))).where("rank <= 2")
+        .groupBy("window").agg(F.min(F.struct("number", "at")).alias("one"), F.max("number").alias("two")).where("one.number < two")
+        .select("window", F.col("one.number").alias("one"), F.col("one.at").alias("one_at"), "two")
     )
-    other = F.when(document == F.col("one.document"), F.col("two.doc_id")).otherwise(F.col("one.document.doc_id"))
-    order_in = Window.partitionBy("doc_id", "doc").orderBy("at")
-    shared_windows = windows.join(holders, "window").select("doc_id", "doc", "at", other.alias("other_doc_id"))
+    order_in = Window.partitionBy("number").orderBy("at")
+    before = lambda c: F.lag(c).over(order_in)
+    # A window that follows on from the one before, here and in the smallest document that holds it, adds no link.
+    follows = (F.col("at") == before("at") + 1) & (F.col("one_at") == before("one_at") + 1) & (F.col("one") == before("one"))
+    found = (
+        windows.select("window", "number", "at").join(holders, "window").drop("window")
+        .withColumns({"new": F.coalesce((F.col("at") > before("at") + min_words).cast("int"), F.lit(1)), "link": ~F.coalesce(follows, F.lit(False))})
+        .withColumn("passage", F.sum("new").over(order_in)).groupBy("number", "passage")
+        .agg(F.min("at").alias("start_word"), (F.max("at") + min_words).alias("end_word"), F.min(F.when(F.col("number") == F.col("one"), F.col("two")).otherwise(F.col("one"))).alias("other"),
+             F.collect_set(F.when(F.col("link"), F.struct("one", "one_at"))).alias("links"))
+    )
+    names = held.select("number", "_id", "_doc")
+    found = staged(
+        found.join(names, "number").join(names.select(F.col("number").alias("other"), F.col("_id").alias("other_doc_id")), "other")
+        .withColumn("passage_id", F.xxhash64(F.col("_id").isNull(), "_id", "_doc", "start_word")), "passages")
+    of_one = found.groupBy(F.col("number").alias("one")).agg(F.collect_list(F.struct("start_word", "end_word", "passage_id")).alias("held"))
+    within = lambda p: (p["start_word"] <= F.col("one_at")) & (F.col("one_at") < p["end_word"])
+    links = found.select("passage_id", F.inline("links")).join(of_one, "one").select("passage_id", F.filter("held", within)[0]["passage_id"].alias("other"))
     passages = (
-        shared_windows.withColumn("new", F.coalesce((F.col("at") > F.lag("at").over(order_in) + min_words).cast("int"), F.lit(1))).withColumn("number", F.sum("new").over(order_in))
-        .groupBy("doc_id", "doc", "number").agg(F.min("at").alias("start_word"), (F.max("at") + min_words).alias("end_word"), F.min("other_doc_id").alias("other_doc_id"))
-        .groupBy(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start_word", "end_word", "other_doc_id")).alias("passages"))
+        found.join(components(links), F.col("passage_id") == F.col("node"), "left").withColumn("class_id", F.coalesce("root", "passage_id"))
+        .groupBy("_id", "_doc").agg(F.collect_list(F.struct("start_word", "end_word", "other_doc_id", "class_id")).alias("passages"))
     )
     word = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     return (
-        texts.join(passages, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("doc") == F.col("_doc"))).withColumn("words", word)
+        texts.join(passages, is_held).withColumn("words", word)
         .select("doc_id", "words", F.explode("passages").alias("p"))
-        .select("doc_id", "p.start_word", "p.end_word", "p.other_doc_id", F.array_join(F.slice("words", F.col("p.start_word") + 1, F.col("p.end_word") - F.col("p.start_word")), " ").alias("passage"))
+        .select("doc_id", "p.start_word", "p.end_word", "p.other_doc_id", "p.class_id", F.array_join(F.slice("words", F.col("p.start_word") + 1, F.col("p.end_word") - F.col("p.start_word")), " ").alias("passage"))
     )
