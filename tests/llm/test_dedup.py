@@ -165,10 +165,16 @@ def test_dedup_lines_odd_rows(spark):
     docs = odd(spark)
     got = sorted((str(r.doc_id), str(r.text), r.dropped_lines) for r in dedup_lines(docs, min_chars=3).collect())
     assert len(got) == docs.count()
-    assert [g for g in got if g[2]] == []  # "one two three" and "ONE two Three" differ in more than one letter
+    assert [g for g in got if g[2]] == [("5", "", [0])]  # the second "A"; "one two three" and "ONE two Three" differ in more than one letter
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_dedup_short_lines(spark):
+    docs = documents(spark, [(1, "Les.\n\nLos.\nLes."), (2, "Les.\n  \n\nLas.\n  \nnew")])
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in dedup_lines(docs).collect()}
+    assert got == {1: ("Les.\n\nLos.", [3]), 2: ("  \n\nLas.\n  \nnew", [0])}
+
+
 def plain_passages(texts, n):
     """Per document the words that lie in a run of n words which another document holds."""
     where = defaultdict(set)

@@ -22,10 +22,10 @@ FILTER_BUCKETS = 1 << 18
 """Most rows of the broadcast filter that spares unrelated lines a shuffle."""
 
 
-def _lines(docs: DataFrame, min_chars: int, *more: Column) -> DataFrame:
+def _lines(docs: DataFrame, which: Column, *more: Column) -> DataFrame:
     return (
         docs.select("doc_id", F.xxhash64("text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("no", "line"))
-        .where(F.char_length("line") >= min_chars).select("doc_id", "doc", "no", "line", *more)
+        .where(which).select("doc_id", "doc", "no", "line", *more)
     )
 
 
@@ -42,13 +42,14 @@ def _halves(line: Column) -> Column:
 
 def near_lines(docs: DataFrame, min_chars: int, first: DataFrame) -> DataFrame:
     """Digests of the lines that are one edit from an earlier line; ``first`` has each digest's first place."""
-    hashed = _lines(docs, min_chars, F.xxhash64("line").alias("hash")).select("hash", F.explode(_halves(F.col("line"))).alias("half"))
+    long = F.char_length("line") >= min_chars
+    hashed = _lines(docs, long, F.xxhash64("line").alias("hash")).select("hash", F.explode(_halves(F.col("line"))).alias("half"))
     shared = hashed.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("half")
     possible = staged(hashed.join(shared, "half", "left_semi").select("hash").distinct(), "possible-lines")
     bucket = lambda h: F.pmod(h, F.lit(FILTER_BUCKETS)).cast("int")
     buckets = F.broadcast(possible.select(bucket(F.col("hash")).alias("bucket")).distinct())
     texts = (
-        _lines(docs, min_chars, F.xxhash64("line").alias("hash")).withColumn("bucket", bucket(F.col("hash")))
+        _lines(docs, long, F.xxhash64("line").alias("hash")).withColumn("bucket", bucket(F.col("hash")))
         .join(buckets, "bucket", "left_semi").select("hash", "line").join(possible, "hash", "left_semi").distinct()
         .withColumn("digest", F.unhex(F.md5("line"))).join(first.select("digest", "first"), "digest")
     )
@@ -69,15 +70,16 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) every line that repeats an earlier one or is one edit from it.
 
     Lines are what stands between line feeds.  Their order is by doc_id, then by place in the text; a
-    null doc_id comes last.  Lines shorter than ``min_chars`` characters always stay, empty ones
-    included.  Returns the rows of ``docs`` with text shortened and dropped_lines, the numbers
-    (from 0) of the removed lines; an input column of that name is replaced.  Null texts stay null.  Exactly
-    repeated rows are treated as one document and repeated in the result.
+    null doc_id comes last.  Lines shorter than ``min_chars`` characters, which would be one edit apart by
+    chance, go only if they repeat exactly; blank ones among them always stay.  Returns the rows of ``docs``
+    with text shortened and dropped_lines, the numbers (from 0) of the removed lines; an input column of that
+    name is replaced.  Null texts stay null.  Exactly repeated rows are treated as one document and repeated in
+    the result.
     """
     docs = docs.drop("dropped_lines")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc", "no")
     digest = F.unhex(F.md5("line"))
-    found = staged(_lines(docs, min_chars, digest.alias("digest")).drop("line"), "line-places")
+    found = staged(_lines(docs, (F.char_length("line") >= min_chars) | F.col("line").rlike(r"\S"), digest.alias("digest")).drop("line"), "line-places")
     first = staged(found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")), "first-lines")
     near = near_lines(docs, min_chars, first).withColumn("near", F.lit(True))
     repeated = staged(first.join(near, "digest", "left").where("n > 1 or near").select("digest", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
