@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return bpe.encode_corpus(docs, queries.default_tokenizer()).select("doc_id", "ids")
+    """Token ids of every document of the mix, and the text they decode to."""
+    return bpe.encode_corpus(docs, queries.default_tokenizer()).select("doc_id", "ids", "decoded")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.rows import ODD_TEXTS, documents, odd, words
 from tidemark.llm.bpe import Lexicon, Merges, encode_corpus
 from tidemark.llm.topk import SortedLists, top_inner_products
@@ -58,6 +59,11 @@ def test_corpus_round_trip(spark, library, lexicon_words):
     assert encode_corpus(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_pipeline_returns_decoded_text(spark, library):
+    row = corpus_pipeline.encode(spark, documents(spark, [(1, "one two")]), "").first()
+    assert row.ids and row.decoded == library.decode(row.ids, skip_special_tokens=False)
+
+
 def pages(spark, rows):
     return spark.createDataFrame([(i, f"http://made.up/{i}", h, 1, "x") for i, h in rows], "page_id long, url string, html string, start int, digest string")
 
