@@ -381,3 +381,27 @@ def history_activity_by_run(spark: SparkSession, folder: str) -> DataFrame:
         F.col("closed").cast("bigint").alias("versions_closed"),
         F.sum(F.col("opened") - F.col("closed")).over(w).cast("bigint").alias("open_orders"),
     )
+
+
+def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment per order month and ship mode: median and 90th percentile, exact.
+
+    Orders are first counted per number of days.  The percentiles are read from the running sum of those
+    counts, so no task sorts or holds the orders of a group.
+    """
+    snap = order_snapshot(tables.order_lines(spark, folder)).withColumn("days", F.date_diff("ship_date", "order_date"))
+    per_day = snap.where("days >= 0").groupBy(F.trunc("order_date", "month").alias("month"), "ship_mode", "days").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("month", "ship_mode")
+    upto = F.sum("n").over(group.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = per_day.withColumns({"upto": upto, "orders": F.sum("n").over(group)})
+    return ranked.groupBy("month", "ship_mode").agg(
+        F.max("orders").alias("orders"), F.min(F.when(F.col("upto") * 2 >= F.col("orders"), F.col("days"))).alias("median_days"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("orders") * 9, F.col("days"))).alias("p90_days"))
+
+
+DELIVERY_TIMES_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, ship_mode, count(*) AS orders,
+       CAST(quantile_disc(ship_date - order_date, 0.5) AS INTEGER) AS median_days,
+       CAST(quantile_disc(ship_date - order_date, 0.9) AS INTEGER) AS p90_days
+FROM ({_snapshot_sql()}) WHERE ship_date >= order_date GROUP BY 1, 2
+"""
