@@ -177,7 +177,7 @@ def test_merge_outcome_counts(spark, odd):
     seen = (f"source_file IN (SELECT file_path FROM source_files WHERE file_format = 'csv' AND landed_at <= {t} "
             f"AND (removed_at IS NULL OR removed_at > {t}))")
     want = {k: cls.get(k, 0) for k in ("new", "unchanged", "changed", "missing")}
-    want["closed_carried"] = _rows(con, "SELECT count(*) FROM order_history WHERE NOT is_current")[0][0]
+    want["closed_carried"] = _rows(con, "SELECT count(*) FROM order_history WHERE NOT is_current AND order_id IS NOT NULL")[0][0]
     want["null_key_rows"] = _rows(con, "SELECT count(*) FROM order_history WHERE order_id IS NULL")[0][0]
     want["null_key_lines"] = _rows(con, f"SELECT count(*) FROM order_lines WHERE order_id IS NULL AND {seen}")[0][0]
     got = {r["outcome"]: r["row_count"] for r in orders.merge_outcome_counts(spark, odd).collect()}

@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import customers, exports, orders, quality
+from tidemark.plans import customers, exports, orders, quality, sales
 
-MODULES = (customers, orders, quality, exports)
+MODULES = (customers, orders, sales, quality, exports)
 
 
 def jobs() -> dict:

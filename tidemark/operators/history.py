@@ -84,7 +84,7 @@ def repair_sentinels(history: DataFrame, key: str = KEY) -> DataFrame:
     NULL-key rows go, repeated rows are kept once.  Per order, the open row
     with the greatest (start_date, ship_date, ship_mode, city) stays open with
     the open end; every other open row closes at that row's start.  Closed
-    rows are unchanged.
+    rows are unchanged.  Rows that become equal are kept once.
     """
     h = history.where(F.col(key).isNotNull()).select(*HISTORY_COLUMNS).distinct()
     opened = h.where(is_open())
@@ -96,4 +96,4 @@ def repair_sentinels(history: DataFrame, key: str = KEY) -> DataFrame:
     fixed = ranked.select(
         key, "order_date", "ship_date", "ship_mode", "city", F.col("__keeps").alias("is_current"), "start_date",
         F.when(F.col("__keeps"), open_end()).otherwise(F.col("__start")).alias("end_date"))
-    return fixed.unionByName(closed)
+    return fixed.unionByName(closed).distinct()

@@ -150,10 +150,13 @@ def classify_orders(history: DataFrame, snapshot: DataFrame, *, key: str = KEY,
 
 def outcome_counts(classified: DataFrame, history: DataFrame, seen: DataFrame,
                    key: str = KEY) -> DataFrame:
-    """Counts of every merge outcome, a row for each even when zero."""
+    """Counts of every merge outcome, a row for each even when zero.
+
+    A history row with a NULL key counts as ``null_key_rows`` alone, open or closed.
+    """
     by_outcome = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
     hist = history.agg(
-        F.count(F.when(~is_open(), 1)).alias("closed_carried"),
+        F.count(F.when(~is_open() & F.col(key).isNotNull(), 1)).alias("closed_carried"),
         F.count(F.when(F.col(key).isNull(), 1)).alias("null_key_rows"),
     )
     lines = seen.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("null_key_lines"))

@@ -188,7 +188,7 @@ SELECT h.order_id, order_date, ship_date, ship_mode, city,
                   AND ship_mode IS NOT DISTINCT FROM w_mode AND city IS NOT DISTINCT FROM w_city)
             THEN {OPEN_END} ELSE w_start END AS end_date
 FROM h JOIN w ON h.order_id = w.order_id WHERE h.is_current
-UNION ALL
+UNION
 SELECT {_H8} FROM h WHERE NOT is_current
 """
 

@@ -340,12 +340,12 @@ def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     for c in cols:
         v = F.col(c)
         nonempty = v.isNotNull() & (v != "")
-        integral = v.rlike(r"^-?[0-9]+$")
+        integral = v.rlike(r"^-?[0-9]+\z")
         aggs += [
             F.count(F.when(nonempty, 1)).alias(f"{c}__n"),
             F.count(F.when(nonempty & integral & v.try_cast("int").isNotNull(), 1)).alias(f"{c}__i"),
             F.count(F.when(nonempty & integral & v.try_cast("bigint").isNotNull(), 1)).alias(f"{c}__l"),
-            F.count(F.when(nonempty & v.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), 1)).alias(f"{c}__d"),
+            F.count(F.when(nonempty & v.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), 1)).alias(f"{c}__d"),
         ]
     row = lines.agg(*aggs)
 
@@ -408,7 +408,7 @@ def row_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     marked = lines.withColumn("reason", validation_reason())
     root = scratch_dir(spark, "line-validation")
     marked.write.partitionBy("reason").parquet(root)
-    stored = spark.read.parquet(root)
+    stored = spark.read.schema(marked.schema).parquet(root)  # without lines there are no files to infer from
     passed = stored.where(F.col("reason").isNull()).drop("reason")
     log.info("validated lines: %d passed", passed.count())
     return stored.where(F.col("reason").isNotNull()).select("row_id", "source_file", "reason")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day_first
@@ -43,9 +43,10 @@ def current_sales_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     aggregate, and the distinct lines reuse the join's partitioning by order, so the lines are shuffled once.
     """
     landed = files.select(F.col("file_path").alias("source_file"), "landed_at")
-    numbered = lines.withColumn("number", order_number()).where("number != ''").join(landed, "source_file")
-    latest = numbered.groupBy("number").agg(F.max(F.struct("landed_at", "source_file"))["source_file"].alias("source_file"))
-    kept = numbered.drop("landed_at").join(latest, ["number", "source_file"], "left_semi").distinct()
+    numbered = lines.withColumn("number", order_number()).where("number != ''")
+    latest = numbered.join(landed, "source_file").groupBy("number").agg(
+        F.max(F.struct("landed_at", "source_file"))["source_file"].alias("source_file"))
+    kept = numbered.join(latest, ["number", "source_file"], "left_semi").distinct()
     return kept.select(
         "row_id", F.col("number").alias("order_id"), parse_day_first("order_date").alias("order_date"),
         parse_day_first("ship_date").alias("ship_date"), "ship_mode", "customer_id", "segment", "country", "city", "region",

@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder at ``path`` holds anything but Spark's own markers."""
+    fs, p = _fs(spark, path)
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
 def versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     """``(number, path, complete)`` of every version folder, oldest first."""
     fs, p = _fs(spark, root)
