@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, line_dedup, lm_score, mixing, simhash, suffix_dedup, topk, toxicity, warc
+from tidemark.llm import bpe, exact_dedup, language, line_dedup, lm_score, mixing, simhash, suffix_dedup, topk, toxicity, warc
 from tidemark.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -119,3 +119,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * 256)).alias("vector"))
     best = topk.top_inner_products(rows, rows.where("vec_id % 50 = 0"))
     return best.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones; a quarter of the documents is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False))
+    model = language.train_on(docs.where(~held_out))
+    return language.label_languages(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
