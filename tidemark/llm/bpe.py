@@ -25,6 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.workers import begin
 from tidemark.sources.workspace import scratch_dir
 
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -272,10 +273,16 @@ def _encoder(spec: str, lexicon: str) -> Encoder:
     return Encoder(spec, np.memmap(lexicon, np.int64, "r"))
 
 
+def _forget() -> None:
+    _encoder.cache_clear()
+    _merges.cache_clear()
+
+
 def frequent_words(docs: DataFrame, spec: str, most: int) -> list[str]:
     """The ``most`` commonest words of all texts, counted over every document; ties in code point order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("bpe", _forget)
         merges, counts = _merges(spec), Counter()
         out = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
         for batch in batches:
@@ -319,6 +326,7 @@ def encode_corpus(docs: DataFrame, tokenizer: str, lexicon_words: int = 150_000)
     rules = docs.sparkSession.sparkContext.broadcast(spec)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("bpe", _forget)
         encoder = _encoder(rules.value, SparkFiles.get(name))
         for batch in batches:
             at, texts, held = 0, [], 0

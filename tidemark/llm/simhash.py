@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from tidemark.llm.components import components
 from tidemark.llm.staging import staged
+from tidemark.llm.workers import begin
 
 BLOCKS = ((0, 22), (22, 21), (43, 21))
 """First bit and width of each block."""
@@ -53,6 +54,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, seed: int = 42) -> Dat
     """(doc_id, bits) of every row of ``docs``; bits is the fingerprint as a signed bigint."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("simhash", homes.cache_clear)
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle_words, seed) for t in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "bits"])
@@ -139,6 +141,7 @@ def near_fingerprints(distinct: DataFrame, most_bits: int = COVERED_BITS) -> Dat
         raise ValueError(f"the anchors cover distances up to {COVERED_BITS}, not {most_bits}")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("simhash", homes.cache_clear)
         for batch in batches:
             bits = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
             for at in range(0, len(bits), 500):

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.llm.workers import begin
 from tidemark.llm.words import NOT_LETTERS, Words, mix, split_words
 
 WEIGHT_BITS = 18
@@ -143,6 +144,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_score: float
     names = docs.columns
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("toxicity")
         for batch in batches:
             for words in split_words(batch.column(names.index("text")), NOT_LETTERS):
                 scores, sentence, each_score = shared.value.score(words)
