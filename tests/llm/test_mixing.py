@@ -68,3 +68,11 @@ def test_mix_of_odd_rows(spark):
     assert len(rows) == docs.count() and all(r.taken <= 3 * r.size for r in rows)
     assert mix_sources(docs.limit(0), (5, 2, 1)).count() == 0
     assert [r.taken for r in mix_sources(docs.where("text is null"), (5, 2, 1)).collect()] == [0, 0]
+
+
+def test_small_sources_reach_their_target_beside_many_shards(spark):
+    rows = [(i, "w " * 8, "big") for i in range(6000)] + [(10_000 + i, "w " * 8, "small") for i in range(40)]
+    mixed = mix_sources(documents(spark, rows), [1, 1], shard_rows=20)  # 300 shards of the large source, 2 of the small one
+    got = {r.source: (r.target, r.taken) for r in mixed.groupBy("source").agg(F.max("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+    assert got["small"][0] == 3 * 320 and abs(got["small"][1] - got["small"][0]) <= 2 * 32
+    assert abs(got["big"][1] - got["big"][0]) <= 32

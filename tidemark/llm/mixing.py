@@ -97,9 +97,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] | Mapping[str | None,
     mix; rows that repeat a doc_id and size may swap places, which changes no other row.
     """
     docs = docs.drop(*RESULT)
-    shards = max(1, -(-docs.count() // shard_rows))
+    # Each source is split by its own number of rows: a cell rounds to whole blocks, which a small source could not bear in many cells.
+    cut = docs.groupBy("source").agg(F.ceil(F.count("*") / shard_rows).alias("_shards")).withColumnRenamed("source", "_cut")
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = docs.withColumns({"size": word_count(F.col("text")), "_place": place, "_shard": F.pmod(F.xxhash64(place), F.lit(shards))})
+    sized = docs.join(cut, F.col("source").eqNullSafe(F.col("_cut"))).withColumns(
+        {"size": word_count(F.col("text")), "_place": place, "_shard": F.pmod(F.xxhash64(place), F.col("_shards"))}).drop("_cut", "_shards")
     cells = sized.groupBy("source", "_shard").agg(F.sum("size").alias("_words"))
     sources = source_targets(cells.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, most_repeats)
     seats = apportion(
