@@ -98,10 +98,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] | Mapping[str | None,
     """
     docs = docs.drop(*RESULT)
     # Each source is split by its own number of rows: a cell rounds to whole blocks, which a small source could not bear in many cells.
-    cut = docs.groupBy("source").agg(F.ceil(F.count("*") / shard_rows).alias("_shards")).withColumnRenamed("source", "_cut")
+    # Only sources of several shards are listed and broadcast, at most one for every ``shard_rows`` documents.
+    cut = docs.groupBy(F.col("source").alias("_cut")).agg(F.ceil(F.count("*") / shard_rows).alias("_shards")).where("_shards > 1")
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = docs.join(cut, F.col("source").eqNullSafe(F.col("_cut"))).withColumns(
-        {"size": word_count(F.col("text")), "_place": place, "_shard": F.pmod(F.xxhash64(place), F.col("_shards"))}).drop("_cut", "_shards")
+    sized = docs.join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("_cut")), "left").withColumns(
+        {"size": word_count(F.col("text")), "_place": place, "_shard": F.pmod(F.xxhash64(place), F.coalesce("_shards", F.lit(1)))}).drop("_cut", "_shards")
     cells = sized.groupBy("source", "_shard").agg(F.sum("size").alias("_words"))
     sources = source_targets(cells.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, most_repeats)
     seats = apportion(
