@@ -217,3 +217,16 @@ def test_backfill_rerun_replaces_its_partitions(spark, small, tmp_path):
     assert again.count() == first
     assert again.select("run_id").distinct().count() == len(
         [p for p in (tmp_path / "backfill").iterdir() if p.name.startswith("run_id=")])
+
+
+def test_odd_numbers_and_empty_tables(spark, tmp_path):
+    from tidemark.sources.tables import ORDER_LINE_COLUMNS
+
+    ddl = ", ".join(f"{c} {'bigint' if c == 'row_id' else 'string'}" for c in ORDER_LINE_COLUMNS) + ", source_file string"
+    # Made-up lines: a number that ends in a line feed is text.
+    rows = [tuple({"postal_code": p, "sales": "12"}.get(c) for c in [*ORDER_LINE_COLUMNS, "source_file"]) for p in ("12\n", "7")]
+    for name, lines in (("some", rows), ("none", [])):
+        spark.createDataFrame(lines, ddl).write.parquet(str(tmp_path / name / "order_lines.parquet"))
+    kinds = {r.column_name: r.inferred_type for r in quality.csv_infer_schema(spark, str(tmp_path / "some")).collect()}
+    assert kinds["postal_code"] == "string" and kinds["sales"] == "int"
+    assert quality.row_validation_quarantine(spark, str(tmp_path / "none")).count() == 0
