@@ -123,6 +123,21 @@ def test_top_inner_products(spark):
     assert len(top_inner_products(table.where("vec_id < 3"), table.where("vec_id < 3")).collect()) == 6
 
 
+def test_inner_products_of_large_values(spark):
+    """A few very large components, up to those whose products leave the range of a long."""
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(-300, 300, (80, 4)).tolist()
+    vectors[7][2], vectors[11][0], vectors[12][0], vectors[13][0], vectors[14] = 256 * 10**9, 2**62, -(2**63), 2**63 - 1, [2**26 + 1] * 4
+    rows = list(enumerate(vectors))
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    want = []
+    for q, v in rows:
+        scores = sorted((-max(-(2**63), min(2**63 - 1, sum(a * b for a, b in zip(v, c)))), i) for i, c in rows if i != q)
+        want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:5])]
+    got = top_inner_products(table, table, 5, block_rows=30, query_rows=30).collect()
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+
 def test_search_stops_before_the_lists_end():
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(5000, 8)) * np.array([500, 60, 30, 10, 5, 3, 2, 1])
