@@ -46,6 +46,57 @@ def test_scores_count_exactly_and_beat_plain_counts(spark):
     assert all(r.score < 0 and math.isfinite(r.score) for r in got)
 
 
+def plain_foresight(texts, learned):
+    """For every learned or held-out text: the places whose last words also stand at an anchor of another learned text."""
+    import numpy as np
+    import pyarrow as pa
+
+    from tidemark.llm import recall
+    from tidemark.llm.words import split_words
+
+    follow, found = {}, {}
+    for key, text in texts.items():
+        (words,) = split_words(pa.array([text]))
+        hashes, doc = recall.token_hashes(words)
+        at, anchors = recall.anchors(hashes, doc)
+        found[key] = list(zip(at.tolist(), anchors.tolist()))
+        for i, (a, k) in enumerate(found[key]):
+            if key in learned:
+                to = min(at[i + 1] if i + 1 < len(at) else len(hashes), a + recall.FORESIGHT)
+                follow.setdefault(k, []).append((key, recall.short(hashes[a:to]).tobytes()))
+    return {key: {a: {after for other, after in follow.get(k, []) if other != key} for a, k in own} for key, own in found.items()}
+
+
+def test_foresight_comes_from_other_texts(spark):
+    from tidemark.llm import recall
+
+    rng = random.Random(4)
+    shared = sentences(rng, 12)
+    texts = {i: " ".join([sentences(rng, 4), *([shared] if i % 4 == 0 else []), sentences(rng, 3)]) for i in range(24)}
+    learned = {i for i in texts if i % 3}
+    rows = recall.identified(documents(spark, list(texts.items())), F.col("doc_id") % 3 != 0)
+    want = plain_foresight(texts, learned)
+    some = 0
+    for r in recall.with_foresight(rows, recall.foresight(rows)).collect():
+        got = {f["at"]: bytes(f["after"]) for f in r.foreseen or []}
+        assert set(got) == {a for a, after in want[r.doc_id].items() if after}
+        assert all(after in want[r.doc_id][a] for a, after in got.items())
+        some += len(got)
+    assert some > 50
+
+
+def test_repeated_texts_cost_few_bits(spark):
+    """A text that another learned document holds is foretold; one that only it holds is not."""
+    rng = random.Random(9)
+    plain = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(400))) for i in range(60)]
+    copies = [(i + 100, text) for i, text in plain[:10]]
+    rows = {r.doc_id: r for r in score_texts(documents(spark, plain + copies), F.col("doc_id") % 10 != 3).collect()}
+    twice = [rows[i].bits_per_byte for i in [*range(10), *range(100, 110)] if i % 100 != 3]
+    once = [rows[i].bits_per_byte for i in range(10, 60)]
+    assert max(twice) < 0.5 * min(once)
+    assert all(math.isclose(rows[i].base_score, rows[i + 100].base_score) for i in range(10))
+
+
 def test_scores_without_training_rows(spark):
     docs = odd(spark)
     rows = score_texts(docs, F.lit(False)).collect()

@@ -6,8 +6,11 @@ last letters of the word before, with that word, or with the last two common wor
 combines them with weights that depend on how much the counters have seen, and refines its weights as it
 reads on in the text.  An escaped word then costs what its count gives it among uncommon words.
 
+Where another learned text holds the same few words, one more bit comes first: whether the text goes on as that one
+did.  If so, the word needs no code.
+
 The corpus is counted by Spark.  What a task holds is of fixed size: the counters, the commonest words and
-their counts.  Counts of all other words are joined.
+their counts.  Counts of all other words, and what followed in other texts, grow with the corpus and are joined.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm import recall
 from tidemark.llm.staging import staged
 from tidemark.llm.words import Words, mix, split_words
 
@@ -29,8 +33,8 @@ CONTEXTS = 3
 BLOCK_WORDS = 64
 """Words read between two refinements of the mixer."""
 START_WEIGHTS = np.array([0.1, 0.3, 0.3, 0.3])
+RECALL_WEIGHTS = np.array([0.6, 0.4])
 RATE = 0.002
-END = np.uint64(0)
 _CHUNKS = 16
 _SMOOTH = 0.1
 
@@ -93,13 +97,11 @@ class Bits:
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, row and last two bytes of every token: the words of each row, then its end."""
-    n, rows = len(words.hash), len(words.rows)
-    at = np.arange(n) + words.doc
-    hashes, tail = np.full(n + rows, END), np.zeros(n + rows, np.uint64)
-    hashes[at] = words.hash
+    hashes, doc = recall.token_hashes(words)
+    at, tail = np.arange(len(words.hash)) + words.doc, np.zeros(len(hashes), np.uint64)
     last = words.data[words.end - 1].astype(np.uint64)
     tail[at] = last << np.uint64(8) | np.where(words.end - words.start > 1, words.data[np.maximum(words.end - 2, 0)], 0).astype(np.uint64)
-    return hashes, np.repeat(np.arange(rows), np.diff(words.first) + 1), tail
+    return hashes, doc, tail
 
 
 def _after(values: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -134,39 +136,66 @@ def _find(vocabulary: Vocabulary, hashes: np.ndarray) -> np.ndarray:
     return np.where(vocabulary.hashes[place] == hashes, place, -1)
 
 
-def mixed_bits(counters: list[np.ndarray], base: np.ndarray, coded: Bits, doc: np.ndarray, rows: int) -> np.ndarray:
-    """Bits that each row's codes cost when the mixer starts afresh in every row."""
-    cost = np.zeros(rows)
-    if not len(coded.bit):
-        return cost
-    stretch = lambda p: np.log(p / (1 - p))
-    p0 = ((base[:, 1] + 0.5) / (base.sum(axis=1) + 1))[coded.node]
-    inputs, seen = [stretch(p0)], np.zeros(len(p0))
-    for table, slot in zip(counters, coded.slots):
-        zero, one = table[slot, 0], table[slot, 1]
-        seen = np.maximum(zero + one, 0)
-        inputs.append(stretch((one + 4 * p0) / (zero + one + 4)))
-        if table is counters[1]:
-            gate = np.digitize(seen, (1, 30))
-    inputs, sign = np.stack(inputs, axis=1), coded.bit * 2 - 1
-    row = doc[coded.token]
-    starts = np.flatnonzero(np.diff(doc, prepend=-1))
-    block = (coded.token - starts[row]) // BLOCK_WORDS
+def _stretch(p: np.ndarray) -> np.ndarray:
+    return np.log(p / (1 - p))
+
+
+def refined(inputs: np.ndarray, bit: np.ndarray, row: np.ndarray, block: np.ndarray, gate: np.ndarray, start: np.ndarray, rows: int) -> np.ndarray:
+    """What each bit costs when its predictions are mixed; every row starts afresh and refines its weights after each block."""
+    cost, sign, gates = np.zeros(len(bit)), bit * 2 - 1, int(gate.max(initial=0)) + 1
     order = np.argsort(block, kind="stable")
     cuts = np.concatenate((np.flatnonzero(np.diff(block[order], prepend=-1)), [len(order)]))
-    weights = np.tile(START_WEIGHTS, (rows * 3, 1))
+    weights = np.tile(start, (rows * gates, 1))
     for a, b in zip(cuts, cuts[1:]):
         at = order[a:b]
-        own = row[at] * 3 + gate[at]
+        own = row[at] * gates + gate[at]
         x, s = inputs[at], sign[at]
         z = np.einsum("ij,ij->i", weights[own], x) * s
-        cost += np.bincount(row[at], np.logaddexp(0, -z), rows)
+        cost[at] = np.logaddexp(0, -z)
         pull = s / (1 + np.exp(z))
         for i in range(x.shape[1]):
-            weights[:, i] += RATE * np.bincount(own, pull * x[:, i], rows * 3)
+            weights[:, i] += RATE * np.bincount(own, pull * x[:, i], rows * gates)
     return cost / np.log(2)
 
 
+def mixed_bits(counters: list[np.ndarray], base: np.ndarray, coded: Bits, doc: np.ndarray, rows: int, open_: np.ndarray | None = None) -> np.ndarray:
+    """Bits that each row's codes cost when the mixer starts afresh in every row; only tokens in ``open_`` are paid for."""
+    if not len(coded.bit):
+        return np.zeros(rows)
+    p0 = ((base[:, 1] + 0.5) / (base.sum(axis=1) + 1))[coded.node]
+    inputs = [_stretch(p0)]
+    for table, slot in zip(counters, coded.slots):
+        zero, one = table[slot, 0], table[slot, 1]
+        inputs.append(_stretch((one + 4 * p0) / (zero + one + 4)))
+        if table is counters[1]:
+            gate = np.digitize(zero + one, (1, 30))
+    row = doc[coded.token]
+    block = (coded.token - np.flatnonzero(np.diff(doc, prepend=-1))[row]) // BLOCK_WORDS
+    cost = refined(np.stack(inputs, axis=1), coded.bit, row, block, gate, START_WEIGHTS, rows)
+    return np.bincount(row, cost if open_ is None else cost * open_[coded.token], rows)
+
+
+def recalled_bits(reliable: np.ndarray, hashes: np.ndarray, doc: np.ndarray, expected: np.ndarray, new: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens are as foreseen, and the bits that each row pays to say so.
+
+    A foresight is trusted as far as such ones held in the corpus, and as far as those before it held in this text.
+    """
+    at = np.flatnonzero(expected != recall.NOTHING)
+    hit = np.zeros(len(hashes), bool)
+    hit[at] = recall.short(hashes[at]) == expected[at]
+    if not len(at):
+        return hit, np.zeros(rows)
+    own, row = hit[at], doc[at]
+    apart = new[at] & ~np.concatenate(([False], (np.diff(at) == 1) & own[:-1] & (np.diff(row) == 0)))  # a run of hits goes on over the next anchor
+    apart[np.flatnonzero(np.diff(row, prepend=-1))] = True
+    begun = np.searchsorted(row, row)
+    before = np.cumsum(own) - own
+    rate = (before - before[begun] + 1) / (np.arange(len(at)) - begun + 2)
+    inputs = np.stack([_stretch(reliable[recall.states(own, apart)]), _stretch(rate)], axis=1)
+    block = (at - np.searchsorted(doc, row)) // BLOCK_WORDS
+    return hit, np.bincount(row, refined(inputs, own.astype(int), row, block, np.zeros(len(at), int), RECALL_WEIGHTS, rows), rows)
+
+
 def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v) if isinstance(v, np.ndarray) else v for v in columns.values()], list(columns))
 
@@ -224,17 +253,19 @@ def score_texts(docs: DataFrame, learn: Column, *, coded_words: int = 1023, comm
     doc_id, n_tokens, n_known (tokens that the learned rows hold), train_tokens, base_score (log10 probability by
     smoothed token counts alone), score (by the model) and bits_per_byte (null for texts without bytes).
     """
-    train = docs.where(learn)
+    texts = recall.identified(docs, learn)
+    train = texts.where("learn")
     counts = staged(token_counts(train), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "hash").limit(common_words).toArrow()
     vocabulary = Vocabulary.of(top.column("hash").to_numpy().view(np.uint64), top.column("n").to_numpy(), total, distinct, coded_words)
     base, counters = _counters(train, vocabulary, slot_bits)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, base, counters))  # of fixed size
-    kind = "row long, doc_id long, hash long, times long, n_tokens long, known long, known_log double, coded_log double, escaped long, escaped_log double, bytes long"
+    followed = recall.foresight(texts)
+    model = docs.sparkSession.sparkContext.broadcast((vocabulary, base, counters, recall.reliability(followed)))  # of fixed size
+    kind = "row long, doc_id long, hash long, times long, unforeseen long, n_tokens long, known long, known_log double, coded_log double, escaped long, escaped_log double, bytes long"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, base, counters = model.value
+        vocabulary, base, counters, reliable = model.value
         row = TaskContext.get().partitionId() << 36
         logs = np.log10(vocabulary.counts + _SMOOTH)
         for batch in batches:
@@ -243,36 +274,39 @@ def score_texts(docs: DataFrame, learn: Column, *, coded_words: int = 1023, comm
                 hashes, doc, tail = tokens(words)
                 place = _find(vocabulary, hashes)
                 coded = coded_bits(vocabulary, hashes, doc, tail, place, slot_bits)
+                foreseen = batch.column(2).slice(words.rows.start, n)
+                hit, recalled = recalled_bits(reliable, hashes, doc, *recall.foreseen_tokens(foreseen, words.first[:-1] + np.arange(n), len(hashes)), n)
                 known = place >= 0
                 log = np.where(known, logs[place], 0.0) if len(logs) else np.zeros(len(place))
                 escaped = ~known | (vocabulary.symbols[place] == vocabulary.escape) if len(logs) else ~known
+                escaped &= ~hit
                 nothing = lambda n: pa.nulls(n, pa.int64())
                 text = batch.column(1).slice(words.rows.start, n)
                 size = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in text], np.int64)
                 yield _batch({
-                    "row": row + np.arange(n), "doc_id": batch.column(0).slice(words.rows.start, n), "hash": nothing(n), "times": nothing(n),
+                    "row": row + np.arange(n), "doc_id": batch.column(0).slice(words.rows.start, n), "hash": nothing(n), "times": nothing(n), "unforeseen": nothing(n),
                     "n_tokens": np.bincount(doc, minlength=n), "known": np.bincount(doc[known], minlength=n), "known_log": np.bincount(doc, log, n),
-                    "coded_log": -np.log10(2) * mixed_bits(counters, base, coded, doc, n), "escaped": np.bincount(doc[escaped], minlength=n),
+                    "coded_log": -np.log10(2) * (mixed_bits(counters, base, coded, doc, n, ~hit) + recalled), "escaped": np.bincount(doc[escaped], minlength=n),
                     "escaped_log": np.bincount(doc, log * escaped, n), "bytes": size})
                 pairs = np.stack([doc[~known].astype(np.uint64), hashes[~known]], axis=1)
                 order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-                pairs = pairs[order]
+                pairs, missed = pairs[order], np.concatenate(([0], np.cumsum(~hit[~known][order])))
                 new = np.flatnonzero(np.concatenate(([True], (np.diff(pairs.view(np.int64), axis=0) != 0).any(axis=1)))) if len(pairs) else np.zeros(0, np.int64)
-                none = pa.nulls(len(new), pa.float64())
+                none, ends = pa.nulls(len(new), pa.float64()), np.append(new, len(pairs))
                 yield _batch({
                     "row": row + pairs[new, 0].astype(np.int64), "doc_id": nothing(len(new)), "hash": pairs[new, 1].copy().view(np.int64),
-                    "times": np.diff(np.append(new, len(pairs))), "n_tokens": nothing(len(new)), "known": nothing(len(new)), "known_log": none,
+                    "times": np.diff(ends), "unforeseen": np.diff(missed[ends]), "n_tokens": nothing(len(new)), "known": nothing(len(new)), "known_log": none,
                     "coded_log": none, "escaped": nothing(len(new)), "escaped_log": none, "bytes": nothing(len(new))})
                 row += n
 
-    parts = staged(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, kind), "text-scores")
-    rare = parts.where("hash is not null").select("row", "hash", "times").join(counts, "hash", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + _SMOOTH)).alias("rare_log"))
+    parts = staged(recall.with_foresight(texts, followed).select("doc_id", "text", "foreseen").mapInArrow(score, kind), "text-scores")
+    log = F.log10(F.coalesce("n", F.lit(0)) + _SMOOTH)
+    rare = parts.where("hash is not null").select("row", "hash", "times", "unforeseen").join(counts, "hash", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"), F.sum(F.col("times") * log).alias("rare_log"), F.sum(F.col("unforeseen") * log).alias("rare_paid"))
     space = float(np.log10(total + _SMOOTH * (distinct + 1)))
     rare_space = float(np.log10(vocabulary.rare_total + _SMOOTH * (vocabulary.rare_distinct + 1)))
     rare_log = F.coalesce("rare_log", F.lit(0.0))
-    scored = F.col("coded_log") + F.col("escaped_log") + rare_log - F.col("escaped") * rare_space
+    scored = F.col("coded_log") + F.col("escaped_log") + F.coalesce("rare_paid", F.lit(0.0)) - F.col("escaped") * rare_space
     return parts.where("hash is null").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("known_log") + rare_log - F.col("n_tokens") * space).alias("base_score"), scored.alias("score"),
