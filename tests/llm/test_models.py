@@ -77,7 +77,7 @@ def test_foresight_comes_from_other_texts(spark):
     rows = recall.identified(documents(spark, list(texts.items())), F.col("doc_id") % 3 != 0)
     want = plain_foresight(texts, learned)
     some = 0
-    for r in recall.with_foresight(rows, recall.foresight(rows)).collect():
+    for r in rows.join(recall.foreseen_by_document(rows, recall.foresight(rows)), "doc", "left").collect():
         got = {f["at"]: bytes(f["after"]) for f in r.foreseen or []}
         assert set(got) == {a for a, after in want[r.doc_id].items() if after}
         assert all(after in want[r.doc_id][a] for a, after in got.items())

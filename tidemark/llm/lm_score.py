@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import recall
-from tidemark.llm.staging import staged
+from tidemark.llm.staging import staged, staged_within
 from tidemark.llm.words import Words, mix, split_words
 
 CONTEXTS = 3
@@ -260,8 +260,10 @@ def score_texts(docs: DataFrame, learn: Column, *, coded_words: int = 1023, comm
     top = counts.orderBy(F.desc("n"), "hash").limit(common_words).toArrow()
     vocabulary = Vocabulary.of(top.column("hash").to_numpy().view(np.uint64), top.column("n").to_numpy(), total, distinct, coded_words)
     base, counters = _counters(train, vocabulary, slot_bits)
-    followed = recall.foresight(texts)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, base, counters, recall.reliability(followed)))  # of fixed size
+    with staged_within(recall.foresight(texts), "foresight") as followed:
+        reliable = recall.reliability(followed)
+        foreseen = staged(recall.foreseen_by_document(texts, followed), "foreseen")
+    model = docs.sparkSession.sparkContext.broadcast((vocabulary, base, counters, reliable))  # of fixed size
     kind = "row long, doc_id long, hash long, times long, unforeseen long, n_tokens long, known long, known_log double, coded_log double, escaped long, escaped_log double, bytes long"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,7 +301,7 @@ def score_texts(docs: DataFrame, learn: Column, *, coded_words: int = 1023, comm
                     "coded_log": none, "escaped": nothing(len(new)), "escaped_log": none, "bytes": nothing(len(new))})
                 row += n
 
-    parts = staged(recall.with_foresight(texts, followed).select("doc_id", "text", "foreseen").mapInArrow(score, kind), "text-scores")
+    parts = staged(texts.join(foreseen, "doc", "left").select("doc_id", "text", "foreseen").mapInArrow(score, kind), "text-scores")
     log = F.log10(F.coalesce("n", F.lit(0)) + _SMOOTH)
     rare = parts.where("hash is not null").select("row", "hash", "times", "unforeseen").join(counts, "hash", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"), F.sum(F.col("times") * log).alias("rare_log"), F.sum(F.col("unforeseen") * log).alias("rare_paid"))

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.staging import staged
 from tidemark.llm.words import Words, mix, split_words
 
 ANCHOR_WORDS = 3
@@ -84,7 +83,7 @@ def foresight(texts: DataFrame) -> DataFrame:
 
     held = F.struct("doc", "after")
     found = texts.where("learn").select("doc", "text").mapInArrow(cut, "key long, doc long, after binary").groupBy("key").agg(F.min(held).alias("low"), F.max(held).alias("high"))
-    return staged(found.withColumn("high", F.when(F.col("high.doc") != F.col("low.doc"), F.col("high"))), "foresight")
+    return found.withColumn("high", F.when(F.col("high.doc") != F.col("low.doc"), F.col("high")))
 
 
 def reliability(table: DataFrame) -> np.ndarray:
@@ -113,8 +112,8 @@ def reliability(table: DataFrame) -> np.ndarray:
     return out
 
 
-def with_foresight(texts: DataFrame, table: DataFrame) -> DataFrame:
-    """``texts`` with ``foreseen``: what followed their anchors in another document, null where none has them."""
+def foreseen_by_document(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """(doc, foreseen): places in a document with what followed their anchors in another one; no row where none has them."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +127,7 @@ def with_foresight(texts: DataFrame, table: DataFrame) -> DataFrame:
     other = F.when(F.col("learn") & (F.col("low.doc") == F.col("doc")), F.col("high.after")).otherwise(F.col("low.after"))
     asked = texts.select("doc", "learn", "text").mapInArrow(look, "doc long, learn boolean, at int, key long")
     met = asked.join(table, "key").select("doc", "at", other.alias("after")).where("after is not null")
-    return texts.join(met.groupBy("doc").agg(F.collect_set(F.struct("at", "after")).alias("foreseen")), "doc", "left")
+    return met.groupBy("doc").agg(F.collect_set(F.struct("at", "after")).alias("foreseen"))
 
 
 def foreseen_tokens(foreseen: pa.Array, first: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
