@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import customers, exports, orders, quality, sales
+from tidemark.plans import customers, exports, orders, quality, sales, sales_reports
 
-MODULES = (customers, orders, sales, quality, exports)
+MODULES = (customers, orders, sales, sales_reports, quality, exports)
 
 
 def jobs() -> dict:
