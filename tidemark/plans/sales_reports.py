@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day_first, utc_date
-from tidemark.plans.sales import GOLD_SALES_LINES_SQL, amount, gold_sales_lines, order_number
+from tidemark.plans import sales
+from tidemark.plans.sales import amount, gold_sales_lines, order_number
 from tidemark.plans.sql_text import day_first, seen_files
 from tidemark.sources import layers, tables
 from tidemark.sources.landing import files_present, latest_succeeded_run, succeeded_runs
@@ -53,7 +54,7 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 CUSTOMER_RETENTION_SQL = f"""
 WITH a AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, coalesce(sales, 0) AS sales
-           FROM ({GOLD_SALES_LINES_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+           FROM ({sales.GOLD_SALES_LINES_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
      c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY 1),
      g AS (SELECT DISTINCT cohort_month, CAST(unnest(generate_series(cohort_month, (SELECT max(month) FROM a), INTERVAL 1 MONTH)) AS DATE) AS month
            FROM c)
@@ -109,7 +110,7 @@ def public_sales_figures(spark: SparkSession, folder: str) -> DataFrame:
 
 def _public_figures_sql() -> str:
     base = f"""WITH r0 AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category, country, region, city, customer_id,
-  coalesce(sales, 0) AS sales FROM ({GOLD_SALES_LINES_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)"""
+  coalesce(sales, 0) AS sales FROM ({sales.GOLD_SALES_LINES_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)"""
     parts = []
     for i, (level, place) in enumerate(PLACE_LEVELS.items()):
         group = ", ".join(["month", "category", *place])
