@@ -106,3 +106,20 @@ def test_feed_lines_hold_one_object_and_keep_their_own_values(spark):
     assert [r[0] for r in lines.select(line_reason("line")).collect()] == ["malformed"] * 5 + [None] * 2
     nested = spark.createDataFrame([('{"meta": {"Sales": 9.9}, "Sales": "2.50"}',), ('{"meta": {"Sales": 9.9}, "Sales": 2.50}',)], "line string")
     assert [r["sales"] for r in feed_records(nested).collect()] == ["2.50", "2.50"]
+
+
+def test_exports_are_written_by_tasks_alone(spark, monkeypatch):
+    """However many files there are, none is touched one by one from Spark's driver."""
+    def refuse(*_):
+        raise AssertionError("a file was handled outside the tasks")
+
+    paths = [f"/in/{i % 7}/f{i}.csv" for i in range(200)]
+    lines = spark.createDataFrame([_line(i, "A", "N", "p", "1", p) for i, p in enumerate(paths) if i % 2], LINE_DDL)
+    files = spark.createDataFrame([(p, HEADER_B if i % 3 else HEADER_A) for i, p in enumerate(paths)], "file_path string, header_line string")
+    root = tempfile.mkdtemp(prefix="tidemark-test-")
+    monkeypatch.setattr("tidemark.sources.csv_exports._fs", refuse)
+    assert write_exports(lines, files, root) == 200
+    monkeypatch.undo()
+    assert sorted(os.path.join(at, f)[len(root):] for at, _, names in os.walk(root) for f in names) == sorted(paths)
+    back = read_exports(spark, root, files, "source_file").select("row_id", "source_file").collect()
+    assert sorted(map(tuple, back)) == [(i, p) for i, p in enumerate(paths) if i % 2]
