@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 from test_sales import LINES, line
 
 from tidemark.operators.near_names import near_pairs
@@ -32,6 +33,10 @@ def test_near_names_equal_brute_force(spark):
     assert len(want) > 500
     for block in (7, 200):
         assert sorted(tuple(r) for r in near_pairs(rows, "id", "name", "place", block).collect()) == want
+    carried = near_pairs(rows.withColumn("label", F.concat(F.lit("of "), "id")), "id", "name", "place", carried="label")
+    assert sorted(tuple(r) for r in carried.collect()) == [(*p, *(f"of {k}" for k in p)) for p in want]
+    plan = carried._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan  # every side grows with the entities
     assert near_pairs(rows.limit(0), "id", "name", "place").count() == 0
 
 
