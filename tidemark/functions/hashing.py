@@ -1,4 +1,4 @@
-"""Fingerprints of tracked order values."""
+"""Fingerprints of tracked order values and of whole lines."""
 
 from __future__ import annotations
 
@@ -18,3 +18,12 @@ def row_hash(*cols: str | Column) -> Column:
     """
     parts = [F.col(c) if isinstance(c, str) else c for c in cols]
     return F.sha2(F.concat_ws(HASH_SEPARATOR, *[p.cast("string") for p in parts]), 256)
+
+
+def content_digest(*cols: str) -> Column:
+    """128 bits that stand for the values of ``cols``, NULL told apart from every text.
+
+    Copies are found by it with a few bytes a row, where grouping by the columns themselves would shuffle them all.
+    """
+    nulls = [F.isnull(c) for c in cols]
+    return F.struct(F.xxhash64(*cols, *nulls).alias("a"), F.xxhash64(F.lit(1), *reversed(cols), *nulls).alias("b"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day_first, utc_date
+from tidemark.functions.hashing import content_digest
 from tidemark.functions.names import normalize_name_col
 from tidemark.operators.runs import first_run_at_or_after, numbered_runs
 from tidemark.plans.sql_text import LATEST_RUN, day_first
@@ -93,39 +94,32 @@ def resent_file_detection(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files whose content repeats an earlier file's exactly.
 
     A file's content is the multiset of its lines over every column but
-    ``source_file``.  Each line is counted per (file, content) and files are
-    compared by a fingerprint of those counts; files with equal fingerprints
-    are then checked line set against line set, so a fingerprint collision can
+    ``source_file``.  Files are compared by a fingerprint that sums the hashes
+    of their lines, one row per file.  Only files with equal fingerprints are
+    then checked line set against line set, so a fingerprint collision can
     never report a copy.  The original is the earliest equal file by landing
     time, then path.
     """
     cols = [c for c in ALL_LINE_COLUMNS if c != "source_file"]
     files = _csv_files(spark, folder).select(F.col("file_path").alias("source_file"), "landed_at")
-    lines = tables.order_lines(spark, folder).join(files.select("source_file"), "source_file", "left_semi")
-    content = F.struct(*cols)
-    per_line = lines.groupBy("source_file", content.alias("row")).agg(F.count(F.lit(1)).alias("n"))
-    per_line = per_line.withColumns({
-        "h1": F.xxhash64(*[F.col(f"row.{c}") for c in cols], *[F.col(f"row.{c}").isNull() for c in cols], "n"),
-        "h2": F.hash(*[F.col(f"row.{c}") for c in cols], *[F.col(f"row.{c}").isNull() for c in cols], "n"),
-    })
-    fp = per_line.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum("n").alias("lines"),
-        F.sum(F.col("h1").cast("decimal(38,0)")).alias("s1"),
-        F.sum(F.col("h2").cast("decimal(38,0)")).alias("s2"),
+    lines = tables.order_lines(spark, folder)
+    total = lambda half: F.sum(F.col(f"content.{half}").cast("decimal(38,0)"))
+    fp = lines.select("source_file", content_digest(*cols).alias("content")).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), total("a").alias("s1"), total("b").alias("s2"),
     ).join(files, "source_file")
     # The earliest file of each fingerprint is the candidate original.
-    first = fp.groupBy("distinct_rows", "lines", "s1", "s2").agg(
-        F.min(F.struct("landed_at", "source_file")).alias("orig")
-    )
-    cand = fp.join(first, ["distinct_rows", "lines", "s1", "s2"]).where(
-        F.col("orig.source_file") != F.col("source_file")
-    ).select("source_file", F.col("orig.source_file").alias("original_path"), "distinct_rows")
-    # Exact check: every (content, count) of the copy appears in the original.
-    a = per_line.select("source_file", "row", "n")
+    same = ["lines", "s1", "s2"]
+    first = fp.groupBy(*same).agg(F.min(F.struct("landed_at", "source_file")).alias("orig"))
+    cand = _stored(fp.join(first, same).where(F.col("orig.source_file") != F.col("source_file")).select(
+        "source_file", F.col("orig.source_file").alias("original_path")), "resent-files")
+    # Exact check: a copy and its original hold every line equally often.  At most one row per file is broadcast.
+    alike = cand.select(F.explode(F.array("source_file", "original_path")).alias("source_file")).distinct()
+    per_line = lines.join(F.broadcast(alike), "source_file", "left_semi").groupBy(
+        "source_file", F.struct(*cols).alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    sizes = per_line.groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
     b = per_line.select(F.col("source_file").alias("original_path"), "row", F.col("n").alias("n_o"))
     matched = (
-        cand.join(a, "source_file").join(b, ["original_path", "row"])
+        cand.join(sizes, "source_file").join(per_line, "source_file").join(b, ["original_path", "row"])
         .where(F.col("n") == F.col("n_o"))
         .groupBy("source_file", "original_path", "distinct_rows").agg(F.count(F.lit(1)).alias("m"))
         .where(F.col("m") == F.col("distinct_rows"))
