@@ -39,3 +39,10 @@ def test_only_files_that_look_alike_are_compared_line_by_line(spark, folder):
     found = quality.resent_file_detection(spark, folder)
     assert [tuple(r) for r in found.collect()] == [("/b.csv", "/a.csv")]
     assert any("resent-files" in f for f in found.inputFiles())
+
+
+def test_backfilled_runs_are_summarized_where_their_customers_are(spark, folder):
+    rows = customers.backfill_rows(spark, folder, "2023-06-01", "2023-07-01")
+    got = sorted((r.run_id, r.customer_id, r.qty_orders_last_1m, r.total_quantity_of_orders) for r in rows.collect())
+    assert got == [(1, "K0", 1, 1), (1, "K1", 1, 1), (2, "K0", 2, 2), (2, "K1", 2, 2), (4, "K0", 3, 3), (4, "K1", 2, 3)]
+    assert not any("run_id" in keys and "customer_name" in keys for keys in shuffle_keys(rows))
