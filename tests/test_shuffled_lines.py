@@ -46,3 +46,13 @@ def test_backfilled_runs_are_summarized_where_their_customers_are(spark, folder)
     got = sorted((r.run_id, r.customer_id, r.qty_orders_last_1m, r.total_quantity_of_orders) for r in rows.collect())
     assert got == [(1, "K0", 1, 1), (1, "K1", 1, 1), (2, "K0", 2, 2), (2, "K1", 2, 2), (4, "K0", 3, 3), (4, "K1", 2, 3)]
     assert not any("run_id" in keys and "customer_name" in keys for keys in shuffle_keys(rows))
+
+
+def test_sales_reports_count_copies_by_digest(spark, folder):
+    lines, files = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("order_lines", "source_files"))
+    outcomes = sales_reports.line_outcomes(lines, files)
+    assert sorted(tuple(r) for r in outcomes.collect()) == [
+        ("/a.csv", "superseded", 2, 3.0), ("/b.csv", "superseded", 2, 3.0), ("/c.csv", "counted", 3, 4.5), ("/c.csv", "repeat", 1, 1.5)]
+    current = sales.current_sales_lines(lines, files)
+    assert current.count() == 3
+    assert not any("product_name" in keys for keys in shuffle_keys(outcomes) + shuffle_keys(current))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day_first
+from tidemark.functions.hashing import content_digest
 from tidemark.operators.baskets import pair_counts, top_partners
 from tidemark.operators.forecast import monthly_forecast
 from tidemark.plans.sql_text import day_first, seen_files
@@ -22,6 +23,8 @@ SALES_LINES_DDL = (
     "country string, city string, region string, product_id string, category string, sub_category string, sales double"
 )
 
+SALES_COLUMNS = [c.split()[0] for c in SALES_LINES_DDL.split(", ")]
+
 
 def order_number(order_id: Column | str = "order_id") -> Column:
     """An order's number: the id without surrounding spaces, in upper case."""
@@ -43,7 +46,10 @@ def current_sales_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     aggregate, and the distinct lines reuse the join's partitioning by order, so the lines are shuffled once.
     """
     landed = files.select(F.col("file_path").alias("source_file"), "landed_at")
-    numbered = lines.withColumn("number", order_number()).where("number != ''")
+    # What the table leaves out is not shuffled; the digest still tells lines apart by all their columns.
+    numbered = lines.select(
+        order_number().alias("number"), "source_file", *[c for c in SALES_COLUMNS if c != "order_id"],
+        content_digest(*lines.columns).alias("content")).where("number != ''")
     latest = numbered.join(landed, "source_file").groupBy("number").agg(
         F.max(F.struct("landed_at", "source_file"))["source_file"].alias("source_file"))
     kept = numbered.join(latest, ["number", "source_file"], "left_semi").distinct()

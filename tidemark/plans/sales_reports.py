@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day_first, utc_date
+from tidemark.functions.hashing import content_digest
 from tidemark.plans import sales
 from tidemark.plans.sales import amount, gold_sales_lines, order_number
 from tidemark.plans.sql_text import day_first, seen_files
@@ -131,7 +132,7 @@ def line_outcomes(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` (file_path, landed_at) lists the delivered files that count.  Outcomes are ``not_seen``, ``no_order_number``, ``superseded`` (a later
     file delivers the order again), ``repeat`` and ``counted``.  Lines that no order can claim are only summed;
-    the others are grouped with their copies, which tells the one that counts from its repeats.
+    the others are grouped with their copies, by a digest of their content, which tells the one that counts from its repeats.
     """
     landed = files.select(F.col("file_path").alias("source_file"), "landed_at")
     marked = lines.join(landed, "source_file", "left").withColumn("number", order_number())
@@ -141,8 +142,9 @@ def line_outcomes(lines: DataFrame, files: DataFrame) -> DataFrame:
         "source_file", "outcome", F.lit(1).cast("bigint").alias("lines"), value.alias("sales"))
     ordered = marked.where(reason.isNull())
     latest = ordered.groupBy("number").agg(F.max(F.struct("landed_at", "source_file"))["source_file"].alias("latest_file"))
-    copies = ordered.groupBy("number", *lines.columns).agg(F.count("*").alias("copies")).join(latest, "number")
-    part = lambda outcome, n: F.struct(F.lit(outcome).alias("outcome"), n.cast("bigint").alias("lines"), (value * n).alias("sales"))
+    copies = ordered.select("number", "source_file", value.alias("value"), content_digest(*lines.columns).alias("content")).groupBy(
+        "number", "source_file", "value", "content").agg(F.count("*").alias("copies")).join(latest, "number")
+    part = lambda outcome, n: F.struct(F.lit(outcome).alias("outcome"), n.cast("bigint").alias("lines"), (F.col("value") * n).alias("sales"))
     n = F.col("copies")
     parts = F.when(F.col("source_file") != F.col("latest_file"), F.array(part("superseded", n))).otherwise(
         F.array(part("counted", F.lit(1)), part("repeat", n - 1)))
