@@ -56,3 +56,13 @@ def test_sales_reports_count_copies_by_digest(spark, folder):
     current = sales.current_sales_lines(lines, files)
     assert current.count() == 3
     assert not any("product_name" in keys for keys in shuffle_keys(outcomes) + shuffle_keys(current))
+
+
+def test_revisions_count_copies_by_digest(spark, folder, monkeypatch):
+    written = []
+    monkeypatch.setattr(sales_reports, "_stored", lambda df, _: written.append(df) or df)
+    lines, files = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("order_lines", "source_files"))
+    reports = sales_reports.revised_sales(lines, files, [(1, 1_685_642_400_000_000), (4, 1_685_901_600_000_000)])
+    assert sorted((r.run_id, r.lines, r.sales, r.previous_sales) for r in reports.where("sales_month is not null").collect()) == [
+        (1, 2, 3.0, 0.0), (4, 2, 3.0, 3.0)]
+    assert not any("product_name" in keys for keys in shuffle_keys(written[0]))

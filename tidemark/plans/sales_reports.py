@@ -205,9 +205,10 @@ def revised_sales(lines: DataFrame, files: DataFrame, reports: list[tuple[int, i
     present = files.where("file_format = 'csv'").select(
         F.col("file_path").alias("source_file"), "landed_at", before("landed_at").alias("first"), (removed - 1).alias("last")).where("first <= last")
     value = F.coalesce(amount("sales"), F.lit(0.0))
-    distinct = lines.withColumn("number", order_number()).where("number != ''").distinct()
-    sums = distinct.groupBy("number", "source_file", _month(parse_day_first("order_date")).alias("sales_month")).agg(
-        F.count("*").alias("lines"), F.sum(value).alias("sales"))
+    distinct = lines.select(  # lines are repeats where their digests are equal, so only what is summed is shuffled
+        order_number().alias("number"), "source_file", _month(parse_day_first("order_date")).alias("sales_month"), value.alias("value"),
+        content_digest(*lines.columns).alias("content")).where("number != ''").distinct()
+    sums = distinct.groupBy("number", "source_file", "sales_month").agg(F.count("*").alias("lines"), F.sum("value").alias("sales"))
     sums = _stored(sums.join(present, "source_file"), "sales-by-delivery")
     order = sums.groupBy("number").agg(F.min("source_file").alias("only"), F.max("source_file").alias("other"))
     again = order.where("only != other").select("number")
