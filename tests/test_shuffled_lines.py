@@ -35,6 +35,12 @@ def shuffle_keys(df) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*)\), ", df._jdf.queryExecution().executedPlan().toString())
 
 
+def test_repeats_are_found_by_digest(spark, folder):
+    report = quality.duplicate_line_report(spark, folder)
+    assert [tuple(r) for r in report.collect()] == [(2, "/c.csv", 2)]
+    assert not any("product_name" in keys for keys in shuffle_keys(report))
+
+
 def test_only_files_that_look_alike_are_compared_line_by_line(spark, folder):
     found = quality.resent_file_detection(spark, folder)
     assert [tuple(r) for r in found.collect()] == [("/b.csv", "/a.csv")]

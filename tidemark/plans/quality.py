@@ -71,9 +71,12 @@ GROUP BY l.source_file
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines repeated exactly within one file, with their number of copies."""
-    lines = tables.order_lines(spark, folder)
-    groups = lines.groupBy(*ALL_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Lines repeated exactly within one file, with their number of copies.
+
+    Lines are counted by number, file and a digest of their content, so their text is not shuffled.
+    """
+    lines = tables.order_lines(spark, folder).select("row_id", "source_file", content_digest(*ALL_LINE_COLUMNS).alias("content"))
+    groups = lines.groupBy("row_id", "source_file", "content").agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1).select("row_id", "source_file", "copies")
 
 
