@@ -41,6 +41,14 @@ def test_repeats_are_found_by_digest(spark, folder):
     assert not any("product_name" in keys for keys in shuffle_keys(report))
 
 
+def test_lines_without_copies_are_not_shuffled(spark, folder):
+    lines = spark.read.parquet(f"{folder}/order_lines.parquet")
+    want = sorted(map(str, lines.distinct().collect()))
+    for most in (100, 0):
+        assert sorted(map(str, quality.distinct_lines(lines, most).collect())) == want
+    assert "BroadcastHashJoin" in quality.exact_line_dedup(spark, folder)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_files_that_look_alike_are_compared_line_by_line(spark, folder):
     found = quality.resent_file_detection(spark, folder)
     assert [tuple(r) for r in found.collect()] == [("/b.csv", "/a.csv")]

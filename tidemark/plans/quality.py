@@ -85,9 +85,28 @@ SELECT row_id, source_file, count(*) AS copies FROM order_lines GROUP BY ALL HAV
 """.replace("GROUP BY ALL", "GROUP BY " + ", ".join(ALL_LINE_COLUMNS))
 
 
+MOST_REPEATED = 4_000_000
+"""Hashes of repeated lines that are sent to every task; with more of them, all lines are compared."""
+
+
+def distinct_lines(lines: DataFrame, most_repeated: int = MOST_REPEATED) -> DataFrame:
+    """``lines`` without repeats, NULL equal to NULL.
+
+    Equal lines have equal hashes, so a line whose hash occurs once has no copy and stays where it is.  Only the lines of repeated
+    hashes are shuffled and compared in full.
+    """
+    content = F.xxhash64(*lines.columns)
+    repeated = _stored(lines.groupBy(content.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-lines")
+    if repeated.count() > most_repeated:
+        return lines.distinct()
+    known = F.broadcast(repeated)
+    single = lines.join(known, content == F.col("hash"), "left_anti")
+    return single.unionByName(lines.join(known, content == F.col("hash"), "left_semi").distinct())
+
+
 def exact_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct line of each file once (all nineteen columns, NULL equal to NULL)."""
-    return tables.order_lines(spark, folder).select(*ALL_LINE_COLUMNS).distinct()
+    return distinct_lines(tables.order_lines(spark, folder).select(*ALL_LINE_COLUMNS))
 
 
 EXACT_LINE_DEDUP_SQL = "SELECT DISTINCT " + ", ".join(ALL_LINE_COLUMNS) + " FROM order_lines"
