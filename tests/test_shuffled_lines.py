@@ -55,6 +55,12 @@ def test_only_files_that_look_alike_are_compared_line_by_line(spark, folder):
     assert any("resent-files" in f for f in found.inputFiles())
 
 
+def test_validated_lines_are_written_without_sorting_by_reason(spark, folder):
+    found = quality.row_validation_quarantine(spark, folder)
+    assert [tuple(r) for r in found.collect()] == [(3, "/c.csv", "bad_order_date")]
+    assert not any("reason=" in f for f in found.inputFiles())
+
+
 def test_backfilled_runs_are_summarized_where_their_customers_are(spark, folder):
     rows = customers.backfill_rows(spark, folder, "2023-06-01", "2023-07-01")
     got = sorted((r.run_id, r.customer_id, r.qty_orders_last_1m, r.total_quantity_of_orders) for r in rows.collect())

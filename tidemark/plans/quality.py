@@ -414,20 +414,15 @@ def validation_reason():
 def row_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the lines the gold tables cannot use, with the first failing check.
 
-    One pass marks every line; failing lines go to the quarantine table and
-    the others are written on unchanged as the validated lines.  Returns the
-    stored quarantine.
+    Failing lines go to the quarantine table and the others are written on
+    unchanged as the validated lines.  Each table is written by a pass of its
+    own, as one write partitioned by reason would sort whole lines in memory.
+    Returns the stored quarantine.
     """
-    from tidemark.sources.workspace import scratch_dir
-
-    lines = tables.order_lines(spark, folder)
-    marked = lines.withColumn("reason", validation_reason())
-    root = scratch_dir(spark, "line-validation")
-    marked.write.partitionBy("reason").parquet(root)
-    stored = spark.read.schema(marked.schema).parquet(root)  # without lines there are no files to infer from
-    passed = stored.where(F.col("reason").isNull()).drop("reason")
+    marked = tables.order_lines(spark, folder).withColumn("reason", validation_reason())
+    passed = _stored(marked.where(F.col("reason").isNull()).drop("reason"), "validated-lines")
     log.info("validated lines: %d passed", passed.count())
-    return stored.where(F.col("reason").isNotNull()).select("row_id", "source_file", "reason")
+    return _stored(marked.where(F.col("reason").isNotNull()), "quarantined-lines").select("row_id", "source_file", "reason")
 
 
 ROW_VALIDATION_QUARANTINE_SQL = f"""
