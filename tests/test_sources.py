@@ -108,6 +108,13 @@ def test_feed_lines_hold_one_object_and_keep_their_own_values(spark):
     assert [r["sales"] for r in feed_records(nested).collect()] == ["2.50", "2.50"]
 
 
+def test_feed_takes_numbers_from_lines_with_long_texts(spark):
+    # A made-up line whose product name is far longer than a regular expression can follow on the stack.
+    line = '{"Order ID": "A-1", "Product Name": "' + 'wide \\"shelf\\" ' * 20_000 + '", "Sales": 2.50}'
+    row = feed_records(spark.createDataFrame([(line,)], "line string")).first()
+    assert (row["order_id"], row["sales"], len(row["product_name"])) == ("A-1", "2.50", 13 * 20_000)
+
+
 def test_exports_are_written_by_tasks_alone(spark, monkeypatch):
     """However many files there are, none is touched one by one from Spark's driver."""
     def refuse(*_):

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import ORDER_LINE_COLUMNS
 
-# A JSON member whose value is a number: the raw key text and the number text.
-_NUMBER_MEMBER = r'"((?:[^"\\]|\\.)*)"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
+# A JSON string, with the number that follows where it is the key of one.  Strings are matched
+# whole and possessively, so a line is passed over once and a long text needs no stack.
+_STRING_OR_NUMBER_MEMBER = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*:\s*-?[0-9][0-9.eE+\-]*)?+'
 
 
 def _trimmed(line: Column) -> Column:
@@ -60,25 +61,24 @@ def feed_records(json_records: DataFrame, line_col: str = "line",
     columns = columns or ORDER_LINE_COLUMNS
     good, _ = split_feed(json_records, line_col)
     line = F.col(line_col)
-    # Per row, once: each member with its binding name.  Spark renders numbers
-    # in canonical form (2.50 as 2.5), so a member whose value looks like a
-    # decimal number takes its text as written from the line instead; only
-    # those rows pay for the extra scan of the line.
-    parsed = good.withColumn("__m", F.transform(
-        F.map_entries(F.from_json(line, "map<string,string>")),
-        lambda e: F.struct(_normalized(e["key"]).alias("nk"), e["key"].alias("k"), e["value"].alias("v")),
-    ))
+    # Spark renders numbers in canonical form (2.50 as 2.5), so a member whose
+    # value looks like a decimal number takes its text as written from the line
+    # instead; only those members pay for the extra scan of the line.
+    def written(e: Column) -> Column:
+        member = F.concat(F.lit('"'), e["key"], F.lit('"'))
+        found = F.regexp_extract_all(line, F.lit(_STRING_OR_NUMBER_MEMBER), F.lit(0))
+        # A nested member of the same name has another value, unless it is the same number.
+        same = lambda m: F.trim(F.substring_index(m, ":", -1)).try_cast("double").cast("string").eqNullSafe(e["value"])
+        number = F.get(F.filter(found, lambda m: m.startswith(member) & same(m)), 0)
+        decimal = e["value"].rlike(r"^-?[0-9][0-9]*[.eE]")
+        return F.when(decimal, F.coalesce(F.trim(F.substring_index(number, ":", -1)), e["value"])).otherwise(e["value"])
+
+    # Values are settled once per member; the same steps spelled out for every column take about twice the time.
+    members = good.withColumn("__m", F.map_entries(F.from_json(line, "map<string,string>")))
+    parsed = members.withColumns({"__names": F.transform("__m.key", _normalized), "__values": F.transform("__m", written)})
 
     def field(name: str) -> Column:
-        hit = F.get(F.filter(F.col("__m"), lambda e: e["nk"] == F.lit(name)), 0)
-        member = F.concat(F.lit('"'), hit["k"], F.lit('"'))
-        numbers = F.regexp_extract_all(line, F.lit(_NUMBER_MEMBER), 0)
-        # A nested member of the same name has another value, unless it is the same number.
-        same = lambda m: F.trim(F.substring_index(m, ":", -1)).try_cast("double").cast("string").eqNullSafe(hit["v"])
-        written = F.get(F.filter(numbers, lambda m: m.startswith(member) & same(m)), 0)
-        decimal = hit["v"].rlike(r"^-?[0-9][0-9]*[.eE]")
-        value = F.when(decimal, F.coalesce(F.trim(F.substring_index(written, ":", -1)), hit["v"])) \
-            .otherwise(hit["v"])
+        value = F.get("__values", F.array_position("__names", name).cast("int") - 1)
         return value.try_cast("bigint") if name == "row_id" else value
 
     keep = [c for c in json_records.columns if c != line_col]
