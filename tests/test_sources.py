@@ -130,3 +130,19 @@ def test_exports_are_written_by_tasks_alone(spark, monkeypatch):
     assert sorted(os.path.join(at, f)[len(root):] for at, _, names in os.walk(root) for f in names) == sorted(paths)
     back = read_exports(spark, root, files, "source_file").select("row_id", "source_file").collect()
     assert sorted(map(tuple, back)) == [(i, p) for i, p in enumerate(paths) if i % 2]
+
+
+def test_partitioned_write_keeps_files_few_when_parts_are_split(spark, tmp_path):
+    days = 40
+    rows = spark.range(days * 400, numPartitions=8).select((F.col("id") % days).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    small = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        layers.write_parquet(rows, str(tmp_path / "t"), ["day"])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert spark.read.parquet(str(tmp_path / "t")).count() == days * 400
+    assert len(list((tmp_path / "t").glob("day=*/*.parquet"))) < 2 * days
