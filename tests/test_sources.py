@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,18 @@ def test_partitioned_write_keeps_files_few_when_parts_are_split(spark, tmp_path)
             spark.conf.set(k, v)
     assert spark.read.parquet(str(tmp_path / "t")).count() == days * 400
     assert len(list((tmp_path / "t").glob("day=*/*.parquet"))) < 2 * days
+
+
+def test_shuffle_files_are_dropped_after_a_write(spark, tmp_path):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        blocks = disk.getAllFiles()
+        return {name for name in (blocks.apply(i).getName() for i in range(blocks.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    layers.write_parquet(spark.range(1000).withColumn("day", F.col("id") % 3), str(tmp_path / "t"), ["day"])
+    wait_until = time.monotonic() + 10  # the files go in the background
+    while shuffle_files() - before and time.monotonic() < wait_until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
